@@ -36,7 +36,7 @@ def parse_iso_utc(text: Column) -> Column:
     such as ``2024`` or ``1.25``, ``2024/06/30``, ``30/06/2024``, empty text and
     impossible dates such as ``2024-02-30`` give NULL.
     """
-    day = F.try_to_date(F.regexp_extract(text, ISO_PREFIX, 1), F.lit("yyyy-MM-dd"))
+    day = F.try_to_date(F.regexp_extract(text, ISO_PREFIX, 1), "yyyy-MM-dd")
     has_time = F.regexp_extract(text, ISO_PREFIX, 2) != F.lit("")
     secs = F.when(
         has_time,
