@@ -7,12 +7,13 @@ import pytest
 from frames import data_dir, diff, duck, duck_rows, spark_rows
 from tickwise.plans import reports, scan
 from tickwise.plans.reference import load_all
+from tickwise.streaming import live
 
 SQL = load_all()
 JOBS = {
     name: getattr(mod, f"{name}_job")
     for name in SQL
-    for mod in (scan, reports)
+    for mod in (scan, reports, live)
     if hasattr(mod, f"{name}_job")
 }
 

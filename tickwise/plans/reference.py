@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from tickwise.plans.reports_sql import REFERENCE_SQL as REPORTS_SQL
 from tickwise.plans.scan_sql import REFERENCE_SQL as SCAN_SQL
+from tickwise.streaming.live_sql import REFERENCE_SQL as STREAM_SQL
 
 
 def load_all() -> dict[str, str]:
-    return {**SCAN_SQL, **REPORTS_SQL}
+    return {**SCAN_SQL, **REPORTS_SQL, **STREAM_SQL}

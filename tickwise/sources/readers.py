@@ -25,13 +25,21 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 
 def read_stream(
-    spark: SparkSession, path: str, name: str, max_files_per_trigger: int | None = None
+    spark: SparkSession, root: str, name: str, max_files_per_trigger: int | None = None
 ) -> DataFrame:
-    """Read a folder of Parquet files of table ``name`` as a stream of new files."""
+    """Read table ``name`` of ``root`` as a stream of new Parquet files.
+
+    ``<root>/<name>.parquet`` may be a folder that new files land in, or a
+    single file; a single file is streamed through its parent folder with a
+    file-name filter, because a file source watches folders.
+    """
     reader = spark.readStream.schema(schemas.TABLES[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(path)
+    path = table_path(root, name)
+    if os.path.isdir(path):
+        return reader.parquet(path)
+    return reader.option("pathGlobFilter", os.path.basename(path)).parquet(root)
 
 
 @dataclass
