@@ -1,9 +1,11 @@
 """Join helpers.
 
-Lookup tables such as watchlists and instrument reference data are small in
-practice but not bounded by construction.  ``broadcast_if_small`` counts the
-side first and broadcasts it only under a row limit; beyond it the join falls
-back to a shuffle join, where adaptive execution splits skewed partitions.
+Lookup tables such as watchlists are small in practice but not bounded by
+construction.  ``broadcast_if_small`` broadcasts a side only when the
+optimizer's size estimate for it (from file sizes, after filters and column
+pruning) is under a byte limit; no job runs for the check.  Beyond the limit
+the join stays a shuffle join, where adaptive execution can still switch to a
+broadcast at run time and splits skewed partitions.
 """
 
 from __future__ import annotations
@@ -11,14 +13,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Rows a lookup side may have and still be broadcast to every executor.
-BROADCAST_MAX_ROWS = 2_000_000
+# Estimated bytes a lookup side may have and still be broadcast to every executor.
+BROADCAST_MAX_BYTES = 64 * 1024 * 1024
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """``broadcast(df)`` when it has at most ``max_rows`` rows, else ``df`` unchanged."""
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
+def estimated_bytes(df: DataFrame) -> int:
+    """The optimizer's size estimate of ``df`` in bytes (an upper-bound style estimate)."""
+    return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
+def broadcast_if_small(df: DataFrame, max_bytes: int = BROADCAST_MAX_BYTES) -> DataFrame:
+    """``broadcast(df)`` when its estimated size is at most ``max_bytes``, else ``df`` unchanged."""
+    return F.broadcast(df) if estimated_bytes(df) <= max_bytes else df
 
 
 def watched_tickers(watchlist: DataFrame) -> DataFrame:
@@ -29,9 +35,11 @@ def watched_tickers(watchlist: DataFrame) -> DataFrame:
 def company_names(df: DataFrame, instruments: DataFrame, out: str = "company_name") -> DataFrame:
     """Left-join ``instruments.long_name``; the ticker itself when absent or NULL.
 
-    An empty name is kept as empty.  ``instruments`` has one row per ticker.
+    An empty name is kept as empty.  ``instruments`` has one row per ticker
+    and ``df`` is a per-ticker result, so neither side is skewed and the
+    optimizer picks the join strategy from their sizes.
     """
-    names = broadcast_if_small(instruments.select("ticker", F.col("long_name").alias("_long_name")))
+    names = instruments.select("ticker", F.col("long_name").alias("_long_name"))
     return (
         df.join(names, "ticker", "left")
         .withColumn(out, F.coalesce(F.col("_long_name"), F.col("ticker")))

@@ -23,6 +23,7 @@ carrying at most ``max_segments`` split points.
 
 from __future__ import annotations
 
+import time
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -152,15 +153,35 @@ def ordered_windows(
     return cold_out.unionByName(hot_out.select(*cold_out.columns))
 
 
+# Whether an input has a hot key is remembered per input plan for this long (seconds).
+# The answer only picks the plan shape; both shapes give the same exact result,
+# so a stale answer can cost balance but never correctness.
+HOT_CHECK_TTL_CONF = "spark.tickwise.hotKeyCheckTtlSeconds"
+DEFAULT_HOT_CHECK_TTL = 600
+_hot_check_cache: dict[tuple, tuple[float, bool]] = {}
+
+
 def _hot_keys(sizing: DataFrame, key: str, hot_rows: int) -> DataFrame | None:
     """Keys of ``sizing`` with more than ``hot_rows`` rows, or None when there are none.
 
-    Runs one small job: a partial count per key and a one-row probe.
+    The probe is one small job (a partial count per key and a one-row limit);
+    its yes/no answer is cached per input plan for a configurable time, like
+    table statistics, so repeated queries over the same input skip it.
     """
     hot = sizing.groupBy(key).agg(F.count(F.lit(1)).alias("_n0")).where(
         F.col("_n0") > F.lit(hot_rows)
     )
-    return None if hot.limit(1).count() == 0 else hot.select(key)
+    spark = sizing.sparkSession
+    ttl = float(spark.conf.get(HOT_CHECK_TTL_CONF, str(DEFAULT_HOT_CHECK_TTL)))
+    plan_key = (sizing._jdf.queryExecution().analyzed().semanticHash(), key, hot_rows)
+    now = time.monotonic()
+    cached = _hot_check_cache.get(plan_key)
+    if cached is not None and now - cached[0] <= ttl:
+        has_hot = cached[1]
+    else:
+        has_hot = hot.limit(1).count() > 0
+        _hot_check_cache[plan_key] = (now, has_hot)
+    return hot.select(key) if has_hot else None
 
 
 def reduced_windows(

@@ -47,11 +47,14 @@ def add_window_sums(df: DataFrame, w: WindowSpec, windows: list[int]) -> DataFra
     """Add ``_sum_<n>`` (exact sum of the last n closes, NULL unless all n are
     usable) and ``sma_<n>`` (its mean as a double) for every window ``n``.
 
-    Expects ``close_exact`` (decimal closes, NULL when unusable).
+    Expects ``close_exact`` (decimal closes, NULL when unusable).  Two
+    projections: running sum and count, then every window from their lags.
     """
     run = running(w)
-    df = df.withColumn("_p", F.sum("close_exact").over(run)).withColumn(
-        "_c", F.count("close_exact").over(run)
+    df = df.select(
+        "*",
+        F.sum("close_exact").over(run).alias("_p"),
+        F.count("close_exact").over(run).alias("_c"),
     )
     cols = []
     for n in windows:
@@ -59,10 +62,9 @@ def add_window_sums(df: DataFrame, w: WindowSpec, windows: list[int]) -> DataFra
         valid = F.col("_c") - lag_or("_c", n, w, 0)
         exact = F.when(valid == F.lit(n), total)
         cols.append(exact.alias(_sum_col(n)))
-    df = df.select("*", *cols)
-    return df.select(
-        "*", *[(F.col(_sum_col(n)).cast("double") / F.lit(float(n))).alias(f"sma_{n}") for n in windows]
-    ).drop("_p", "_c")
+        cols.append((exact.cast("double") / F.lit(float(n))).alias(f"sma_{n}"))
+    keep = [c for c in df.columns if c not in ("_p", "_c")]
+    return df.select(*keep, *cols)
 
 
 def d_sign(short: int, long: int) -> Column:
@@ -85,13 +87,14 @@ def add_signals(df: DataFrame, w: WindowSpec, cfg: SignalConfig, windows: list[i
     """Add the averages, ``d_sign``, ``regime``, ``regime_change`` and ``action``."""
     windows = sorted({*(windows or cfg.windows), cfg.short, cfg.long})
     df = add_window_sums(df, w, windows)
-    df = df.withColumn("d_sign", d_sign(cfg.short, cfg.long)).withColumn(
-        "regime", F.when(F.col("d_sign") == 1, 1).otherwise(0).cast("int")
-    )
+    sign = d_sign(cfg.short, cfg.long)
+    regime = F.when(sign == 1, 1).otherwise(0).cast("int")
     return df.select(
         "*",
-        (F.col("regime") - F.lag("regime").over(w)).cast("int").alias("regime_change"),
-        crossover(F.lag("d_sign").over(w), F.col("d_sign")).alias("action"),
+        sign.alias("d_sign"),
+        regime.alias("regime"),
+        (regime - F.lag(regime).over(w)).cast("int").alias("regime_change"),
+        crossover(F.lag(sign).over(w), sign).alias("action"),
     )
 
 
