@@ -111,6 +111,20 @@ def dedup_periods(periods: DataFrame) -> DataFrame:
     )
 
 
+def _first_version(ok, close) -> list:
+    """Struct fields whose minimum is the earliest bar, then its winning version.
+
+    The winner of a bar is the latest ingestion, then a usable close, then the
+    largest close; negating those keys lets one ``min`` pick bar and version.
+    """
+    return [
+        F.col("bar_ts").alias("bar_ts"),
+        (-F.unix_micros("ingested_ts")).alias("_ing"),
+        (~ok).alias("_bad"),
+        F.when(ok, -close).alias("_neg"),
+    ]
+
+
 def asof_forward(
     events: DataFrame,
     bars: DataFrame,
@@ -119,23 +133,30 @@ def asof_forward(
 ) -> DataFrame:
     """For each event row, the first bar with ``bar_ts >= at`` and its close.
 
-    ``events`` must be unique on ``ticker`` plus ``keys``; ``bars`` holds one
-    row per (ticker, bar_ts) with ``close``.  When no bar is that late the
-    ticker's last bar is used; events of tickers without bars are dropped.
-    Adds ``bar_ts`` and ``price`` to ``events``.  Event identity is the
-    deterministic key, so a recomputed task matches the same rows again.
+    ``events`` must be unique on ``ticker`` plus ``keys``.  ``bars`` holds bar
+    versions (ticker, bar_ts, close, ingested_ts), raw or already reduced: of
+    several versions of one bar the latest ingestion wins, then the largest
+    usable close.  When no bar is that late the ticker's last bar is used;
+    events of tickers without bars are dropped.  Adds ``bar_ts`` and ``price``.
+
+    Every step is a partial aggregate or a join on keys: the first bar of each
+    (ticker, UTC day) is found straight from the versions, so a ticker with
+    intraday snapshots contributes one row per day to the as-of search, which
+    runs as a running window over those day rows plus the events.  Event
+    identity is the deterministic key, so a recomputed task matches the same
+    rows again.
     """
+    ok = is_finite(F.col("close"))
     day = utc_date(F.col("bar_ts"))
-    # First bar of every (ticker, UTC day): bounded rows per ticker whatever the bar frequency.
     firsts = bars.groupBy("ticker", day.alias("_day")).agg(
-        F.min(F.struct("bar_ts", "close")).alias("_b")
+        F.min(F.struct(*_first_version(ok, F.col("close")))).alias("_b")
     )
     ev = events.withColumn("_eid", F.struct(*keys))
     keyed = ev.select("ticker", "_eid", F.col(at).alias("_at"))
+    bar_type = firsts.schema["_b"].dataType
 
-    # Candidates among later days (or the same day when the event is at midnight):
-    # the first day-first bar at or after the event, found with a running window
-    # in descending time where bars sort before events on equal times.
+    # The first day-first bar at or after each event: a running window in
+    # descending time, where bars sort before events on equal times.
     stacked = firsts.select(
         "ticker",
         F.col("_b.bar_ts").alias("_t"),
@@ -148,7 +169,7 @@ def asof_forward(
             F.col("_at").alias("_t"),
             F.lit(1).alias("_kind"),
             "_eid",
-            F.lit(None).cast(firsts.schema["_b"].dataType).alias("_bar"),
+            F.lit(None).cast(bar_type).alias("_bar"),
         )
     )
     w = (
@@ -162,8 +183,8 @@ def asof_forward(
         .select("ticker", "_eid", "_next")
     )
 
-    # Same-day candidates for events that are not at midnight: the first bar of
-    # that day at or after the event; only those (ticker, day) pairs are joined.
+    # Events that are not at a UTC midnight may land on a later bar of their own
+    # day; only those (ticker, day) pairs are joined with the bars.
     off_midnight = keyed.where(F.unix_micros("_at") % F.lit(86_400_000_000) != 0).withColumn(
         "_day", utc_date(F.col("_at"))
     )
@@ -172,23 +193,38 @@ def asof_forward(
         .join(off_midnight, ["ticker", "_day"])
         .where(F.col("bar_ts") >= F.col("_at"))
         .groupBy("ticker", "_eid")
-        .agg(F.min(F.struct("bar_ts", "close")).alias("_same"))
+        .agg(F.min(F.struct(*_first_version(ok, F.col("close")))).alias("_same"))
     )
 
-    last = bars.groupBy("ticker").agg(F.max(F.struct("bar_ts", "close")).alias("_last"))
+    last = bars.groupBy("ticker").agg(
+        F.max(
+            F.struct(
+                F.col("bar_ts").alias("bar_ts"),
+                F.unix_micros("ingested_ts").alias("_ing"),
+                ok.alias("_ok"),
+                F.when(ok, F.col("close")).alias("_close"),
+            )
+        ).alias("_l")
+    )
+    last_as_first = F.struct(
+        F.col("_l.bar_ts").alias("bar_ts"),
+        (-F.col("_l._ing")).alias("_ing"),
+        (~F.col("_l._ok")).alias("_bad"),
+        (-F.col("_l._close")).alias("_neg"),
+    )
     chosen = (
         later.join(same_day, ["ticker", "_eid"], "left")
         .join(last, "ticker")
         .select(
             "ticker",
             "_eid",
-            F.coalesce(F.col("_same"), F.col("_next"), F.col("_last")).alias("_hit"),
+            F.coalesce(F.col("_same"), F.col("_next"), last_as_first).alias("_hit"),
         )
     )
     return (
         ev.join(chosen, ["ticker", "_eid"])
         .withColumn("bar_ts", F.col("_hit.bar_ts"))
-        .withColumn("price", finite_or_null(F.col("_hit.close")))
+        .withColumn("price", -F.col("_hit._neg"))
         .drop("_eid", "_hit")
     )
 
@@ -196,7 +232,7 @@ def asof_forward(
 def earnings_markers(cells: DataFrame, bars: DataFrame) -> DataFrame:
     """Past statement dates placed on their trading bar, one per ticker and UTC day.
 
-    ``bars`` is the reduced bar table (one row per ticker and bar time).
+    ``bars`` holds bar versions, raw or reduced (see ``asof_forward``).
     """
     periods = statement_periods(cells)
     kept = dedup_periods(periods_in_range(periods, bars))

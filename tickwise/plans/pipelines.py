@@ -89,5 +89,5 @@ def write_statements(spark: SparkSession, root: str, out: str) -> None:
     t, o = Tables(spark, root), job_outputs(out)
     write_table(st.tidy_cells(t.statement_cells), o["statement_cells"])
     write_table(st.rejected_cells(t.statement_cells), o["statement_rejects"])
-    write_table(st.earnings_markers(t.statement_cells, reduce_bars(t.bars)), o["markers"])
+    write_table(st.earnings_markers(t.statement_cells, t.bars), o["markers"])
     write_table(ev.earnings_clean(t.earnings_dates, AGENDA_AS_OF), o["earnings"])

@@ -62,14 +62,14 @@ def asof_forward_job(spark: SparkSession, root: str) -> DataFrame:
     """For every statement period, the first bar at or after it and its close."""
     t = Tables(spark, root)
     periods = st.statement_periods(t.statement_cells).select("ticker", "statement", "period_end")
-    placed = st.asof_forward(periods, reduce_bars(t.bars), keys=["statement", "period_end"])
+    placed = st.asof_forward(periods, t.bars, keys=["statement", "period_end"])
     return placed.select("ticker", "statement", "period_end", "bar_ts", "price")
 
 
 def earnings_markers_job(spark: SparkSession, root: str) -> DataFrame:
     """Past statement dates on their trading bar, one per ticker and UTC day."""
     t = Tables(spark, root)
-    return st.earnings_markers(t.statement_cells, reduce_bars(t.bars))
+    return st.earnings_markers(t.statement_cells, t.bars)
 
 
 def statements_ingest_job(spark: SparkSession, root: str) -> DataFrame:
@@ -278,7 +278,7 @@ def chart_series(
 def chart_series_job(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     ind = scan.indicator_table(t.bars, t.instruments)
-    markers = st.earnings_markers(t.statement_cells, reduce_bars(t.bars))
+    markers = st.earnings_markers(t.statement_cells, t.bars)
     return chart_series(ind, markers)
 
 
@@ -339,7 +339,7 @@ def dashboard_data_job(spark: SparkSession, root: str) -> DataFrame:
     )
     markers = st.earnings_markers(
         t.statement_cells.join(watched, "ticker", "left_semi"),
-        reduce_bars(t.bars.join(watched, "ticker", "left_semi")),
+        t.bars.join(watched, "ticker", "left_semi"),
     )
     series = chart_series(ind, markers)
     missing = wl.missing_tickers(t.watchlist, t.bars)
