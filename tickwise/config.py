@@ -21,6 +21,9 @@ DEFAULT_LOOKBACK_DAYS = 729
 DEFAULT_HORIZON_DAYS = 91
 YEAR_HORIZON_DAYS = 365
 
+# Trigger interval of the deployed live decision stream.
+LIVE_POLL_INTERVAL = "60 seconds"
+
 # Fixed instants the packaged jobs are run with.
 SCAN_AS_OF = dt.datetime(2025, 7, 1, 0, 0, 0, tzinfo=dt.timezone.utc)
 AGENDA_AS_OF = dt.datetime(2025, 6, 30, 15, 0, 0, tzinfo=dt.timezone.utc)

@@ -8,7 +8,7 @@ Catalyst pushes column pruning and filters into the Parquet scan.
 from __future__ import annotations
 
 import os
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -37,19 +37,34 @@ def read_stream(
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     path = table_path(root, name)
-    if os.path.isdir(path):
+    if _is_folder(spark, path):
         return reader.parquet(path)
     return reader.option("pathGlobFilter", os.path.basename(path)).parquet(root)
 
 
+def _is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a folder, on any file system Hadoop can reach."""
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(hadoop_path) and fs.getFileStatus(hadoop_path).isDirectory()
+
+
 @dataclass
 class Tables:
-    """Lazy accessors for every table of one folder."""
+    """Lazy accessors for every table of one folder.
+
+    Each table is read once per ``Tables`` object, so a job that uses a table
+    several times lists its files once and plans every use over the same scan.
+    """
 
     spark: SparkSession
     root: str
+    _frames: dict = field(default_factory=dict, repr=False)
 
     def __getattr__(self, name: str) -> DataFrame:
         if name in schemas.TABLES:
-            return read_table(self.spark, self.root, name)
+            if name not in self._frames:
+                self._frames[name] = read_table(self.spark, self.root, name)
+            return self._frames[name]
         raise AttributeError(name)
