@@ -34,18 +34,19 @@ def parse_iso_utc(text: Column) -> Column:
 
     ``2024-06-30`` and ``2024-06-30 16:30:00`` parse; ``TTM``, ``n/a``, numbers
     such as ``2024`` or ``1.25``, ``2024/06/30``, ``30/06/2024``, empty text and
-    impossible dates such as ``2024-02-30`` give NULL.
+    impossible dates such as ``2024-02-30`` give NULL.  One regular-expression
+    match per value; the parts are cut from the matched prefix.
     """
-    day = F.try_to_date(F.regexp_extract(text, ISO_PREFIX, 1), "yyyy-MM-dd")
-    has_time = F.regexp_extract(text, ISO_PREFIX, 2) != F.lit("")
+    m = F.regexp_extract(text, ISO_PREFIX, 0)
+    day = F.try_to_date(F.substring(m, 1, 10), "yyyy-MM-dd")
     secs = F.when(
-        has_time,
-        F.regexp_extract(text, ISO_PREFIX, 3).cast("bigint") * 3600
-        + F.regexp_extract(text, ISO_PREFIX, 4).cast("bigint") * 60
-        + F.regexp_extract(text, ISO_PREFIX, 5).cast("bigint"),
+        F.length(m) == 19,
+        F.substring(m, 12, 2).cast("bigint") * 3600
+        + F.substring(m, 15, 2).cast("bigint") * 60
+        + F.substring(m, 18, 2).cast("bigint"),
     ).otherwise(F.lit(0).cast("bigint"))
     micros = (F.unix_date(day).cast("bigint") * 86400 + secs) * 1_000_000
-    return F.when(text.rlike(ISO_PREFIX) & day.isNotNull(), F.timestamp_micros(micros))
+    return F.when((F.length(m) > 0) & day.isNotNull(), F.timestamp_micros(micros))
 
 
 def ts_literal(value: dt.datetime) -> Column:

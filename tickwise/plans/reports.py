@@ -250,29 +250,44 @@ def chart_series(
     as_of: dt.datetime = SCAN_AS_OF,
     period_days: int = DEFAULT_LOOKBACK_DAYS,
 ) -> DataFrame:
-    """Long-form chart data: close, each average, buy/sell markers and statement markers."""
-    value_cols = ["close", *[f"sma_{w}" for w in cfg.windows]]
-    lines = (
-        indicators.select("ticker", "bar_ts", *value_cols)
-        .unpivot(["ticker", "bar_ts"], value_cols, "series", "value")
-        .where(F.col("value").isNotNull())
-    )
-    flips = indicators.where(F.col("regime_change").isin(1, -1)).select(
-        "ticker",
-        "bar_ts",
-        F.when(F.col("regime_change") == 1, F.lit("buy")).otherwise(F.lit("sell")).alias("series"),
-        F.col(f"sma_{cfg.short}").alias("value"),
+    """Long-form chart data: close, each average, buy/sell markers and statement markers.
+
+    Lines and regime-flip markers come from one pass over the indicator rows
+    (one array of candidate points per bar, exploded and filtered), so the
+    window computation behind the indicators runs once.
+    """
+    defaults = {"close", f"sma_{cfg.short}", f"sma_{cfg.long}", "buy", "sell", "earnings"}
+
+    def point(name: str, value, keep) -> F.Column:
+        return F.struct(
+            F.lit(name).alias("series"),
+            value.cast("double").alias("value"),
+            keep.alias("keep"),
+            F.lit(name in defaults).alias("is_default"),
+        )
+
+    points = [point("close", F.col("close"), F.col("close").isNotNull())]
+    points += [point(f"sma_{w}", F.col(f"sma_{w}"), F.col(f"sma_{w}").isNotNull()) for w in cfg.windows]
+    short = F.col(f"sma_{cfg.short}")
+    points += [
+        point("buy", short, F.coalesce(F.col("regime_change") == 1, F.lit(False))),
+        point("sell", short, F.coalesce(F.col("regime_change") == -1, F.lit(False))),
+    ]
+    per_bar = indicators.select("ticker", "bar_ts", F.explode(F.array(*points)).alias("p"))
+    lines = per_bar.where(F.col("p.keep")).select(
+        "ticker", F.col("p.series").alias("series"), "bar_ts", F.col("p.value").alias("value"),
+        F.col("p.is_default").alias("is_default"),
     )
     lo = ts_literal(as_of - dt.timedelta(days=period_days))
     hi = ts_literal(as_of)
     earnings = markers.where(F.col("bar_ts").between(lo, hi)).select(
-        "ticker", "bar_ts", F.lit("earnings").alias("series"), F.col("price").alias("value")
+        "ticker",
+        F.lit("earnings").alias("series"),
+        "bar_ts",
+        F.col("price").alias("value"),
+        F.lit(True).alias("is_default"),
     )
-    defaults = {"close", f"sma_{cfg.short}", f"sma_{cfg.long}", "buy", "sell", "earnings"}
-    out = lines.select("ticker", "series", "bar_ts", "value").unionByName(
-        flips.select("ticker", "series", "bar_ts", "value")
-    ).unionByName(earnings.select("ticker", "series", "bar_ts", "value"))
-    return out.withColumn("is_default", F.col("series").isin(*defaults))
+    return lines.unionByName(earnings)
 
 
 def chart_series_job(spark: SparkSession, root: str) -> DataFrame:
