@@ -296,15 +296,24 @@ def window_sweep(
         )
 
     sig = reduced_windows(bars, reduce_bars, build, lookback=max(windows) + 1, hot_rows=hot_rows)
+    # Actions are coded as small integers inside the aggregate (BUY 1, SELL 2,
+    # HOLD 3) so that every buffer is fixed-width and the per-ticker aggregate
+    # is a hash aggregate with map-side combining.
+    code = {BUY: 1, SELL: 2, HOLD: 3}
     aggs = []
     for s, l in pairs:
         a = F.col(f"_a_{s}_{l}")
+        coded = F.when(a == BUY, code[BUY]).when(a == SELL, code[SELL]).otherwise(code[HOLD])
         aggs += [
             F.count_if(a == BUY).alias(f"b_{s}_{l}"),
             F.count_if(a == SELL).alias(f"s_{s}_{l}"),
-            F.max_by(a, F.col("bar_ts")).alias(f"l_{s}_{l}"),
+            F.max(F.when(F.col("seq_last"), coded)).alias(f"l_{s}_{l}"),
         ]
     per_ticker = sig.groupBy("ticker").agg(*aggs)
+
+    def decoded(c):
+        return F.when(c == code[BUY], F.lit(BUY)).when(c == code[SELL], F.lit(SELL)).otherwise(F.lit(HOLD))
+
     rows = F.array(
         *[
             F.struct(
@@ -312,7 +321,7 @@ def window_sweep(
                 F.lit(l).alias("long_window"),
                 F.col(f"b_{s}_{l}").alias("n_buy"),
                 F.col(f"s_{s}_{l}").alias("n_sell"),
-                F.col(f"l_{s}_{l}").alias("last_action"),
+                decoded(F.col(f"l_{s}_{l}")).alias("last_action"),
             )
             for s, l in pairs
         ]
