@@ -11,6 +11,12 @@ import os
 from pyspark.sql import SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
+# Streaming state (one winner per bar for the upsert streams, a bounded buffer
+# per ticker for the decision stream) is kept in RocksDB on local disk and
+# checkpointed incrementally, so state that grows with history does not have
+# to fit in executor memory.
+STATE_STORE_CONF = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 def local_session(
@@ -33,6 +39,7 @@ def local_session(
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.driver.memory", driver_memory)
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
+        .config(STATE_STORE_CONF, ROCKSDB_STATE_STORE)
     )
     for k, v in (extra_conf or {}).items():
         builder = builder.config(k, v)
