@@ -62,6 +62,7 @@ def test_upsert_rewrites_only_the_partitions_it_reaches(spark):
 
     from pyspark.sql import functions as F
 
+    from tickwise.functions.times import BAR_MONTH, utc_month
     from tickwise.sources.sinks import upsert_table
 
     out = os.path.join(tempfile.mkdtemp(prefix="out-"), "bars")
@@ -70,7 +71,7 @@ def test_upsert_rewrites_only_the_partitions_it_reaches(spark):
 
     def frame(rows):
         df = spark.createDataFrame(rows, schema)
-        return df.withColumn(pipelines.MONTH, pipelines.bar_month(F.col("bar_ts")))
+        return df.withColumn(BAR_MONTH, utc_month(F.col("bar_ts")))
 
     def day(m, d):
         return dt.datetime(2024, m, d, tzinfo=utc)
@@ -78,30 +79,30 @@ def test_upsert_rewrites_only_the_partitions_it_reaches(spark):
     # Made-up bars over three months; one key per month has a NULL close.
     base = [("A", day(m, d), float(m * 10 + d)) for m in (1, 2, 3) for d in (1, 2)]
     base += [("B", day(m, 3), None) for m in (1, 2, 3)]
-    upsert_table(spark, out, frame(base), ["ticker", "bar_ts"], partition_col=pipelines.MONTH)
+    upsert_table(spark, out, frame(base), ["ticker", "bar_ts"], partition_col=BAR_MONTH)
 
     def files():
         return {
             d: sorted(f for f in os.listdir(os.path.join(out, d)) if f.endswith(".parquet"))
             for d in sorted(os.listdir(out))
-            if d.startswith(pipelines.MONTH)
+            if d.startswith(BAR_MONTH)
         }
 
     before = files()
-    assert sorted(before) == [f"{pipelines.MONTH}=202401", f"{pipelines.MONTH}=202402", f"{pipelines.MONTH}=202403"]
+    assert sorted(before) == [f"{BAR_MONTH}=202401", f"{BAR_MONTH}=202402", f"{BAR_MONTH}=202403"]
     # Replace one February bar, fill the NULL one and add a new February bar (the last
     # second of the month, which is still February in UTC).
     update = [("A", day(2, 1), 99.0), ("B", day(2, 3), 7.5),
               ("C", dt.datetime(2024, 2, 29, 23, 59, 59, tzinfo=utc), 1.0)]
     for _ in range(2):
-        got = upsert_table(spark, out, frame(update), ["ticker", "bar_ts"], partition_col=pipelines.MONTH)
+        got = upsert_table(spark, out, frame(update), ["ticker", "bar_ts"], partition_col=BAR_MONTH)
         after = files()
-        assert after[f"{pipelines.MONTH}=202401"] == before[f"{pipelines.MONTH}=202401"]
-        assert after[f"{pipelines.MONTH}=202403"] == before[f"{pipelines.MONTH}=202403"]
+        assert after[f"{BAR_MONTH}=202401"] == before[f"{BAR_MONTH}=202401"]
+        assert after[f"{BAR_MONTH}=202403"] == before[f"{BAR_MONTH}=202403"]
         want = {(t, ts): c for t, ts, c in base}
         want.update({(t, ts): c for t, ts, c in update})
-        rows = got.select("ticker", "bar_ts", "close", pipelines.MONTH).collect()
+        rows = got.select("ticker", "bar_ts", "close", BAR_MONTH).collect()
         assert sorted((r.ticker, r.bar_ts.replace(tzinfo=None), r.close) for r in rows) == sorted(
             (t, ts.astimezone(utc).replace(tzinfo=None), c) for (t, ts), c in want.items()
         )
-        assert all(r[pipelines.MONTH] == r.bar_ts.year * 100 + r.bar_ts.month for r in rows)
+        assert all(r[BAR_MONTH] == r.bar_ts.year * 100 + r.bar_ts.month for r in rows)

@@ -62,3 +62,13 @@ def utc_midnight(value: dt.datetime) -> dt.datetime:
         value = value.replace(tzinfo=dt.timezone.utc)
     value = value.astimezone(dt.timezone.utc)
     return value.replace(hour=0, minute=0, second=0, microsecond=0)
+
+
+# Partition column of merged bar tables: the bar's UTC month as yyyymm.
+BAR_MONTH = "bar_month"
+
+
+def utc_month(ts: Column) -> Column:
+    """``yyyymm`` of an instant's UTC date; independent of the session time zone."""
+    d = utc_date(ts)
+    return (F.year(d) * 100 + F.month(d)).cast("int")

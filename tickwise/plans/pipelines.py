@@ -8,11 +8,11 @@ same tables.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from tickwise.config import AGENDA_AS_OF, DEFAULT_HORIZON_DAYS, SCAN_AS_OF
-from tickwise.functions.times import utc_date
+from tickwise.functions.times import BAR_MONTH, utc_month
 from tickwise.operators import events as ev
 from tickwise.operators import news as nw
 from tickwise.operators import quality as q
@@ -32,16 +32,6 @@ from tickwise.sources.sinks import (
 )
 
 
-# Partition column of the merged bar table: the bar's UTC month as yyyymm.
-MONTH = "bar_month"
-
-
-def bar_month(ts: Column) -> Column:
-    """``yyyymm`` of an instant's UTC date; independent of the session time zone."""
-    d = utc_date(ts)
-    return (F.year(d) * 100 + F.month(d)).cast("int")
-
-
 def ingest_bars(spark: SparkSession, root: str, out: str) -> None:
     """Clean bar table plus a quarantine of rows with unusable closes."""
     t, o = Tables(spark, root), job_outputs(out)
@@ -62,9 +52,9 @@ def merge_feed_into_bars(spark: SparkSession, root: str, out: str):
     feed = q.feed_latest_revision(t.bar_updates)
     if not table_exists(spark, path):
         history = q.merge_feed(reduce_bars(t.bars), feed.limit(0))
-        write_table(history.withColumn(MONTH, bar_month(F.col("bar_ts"))), path, [MONTH])
-    rows = q.merge_feed(reduce_bars(t.bars).limit(0), feed).withColumn(MONTH, bar_month(F.col("bar_ts")))
-    return upsert_table(spark, path, rows, ["ticker", "bar_ts"], partition_col=MONTH).drop(MONTH)
+        write_table(history.withColumn(BAR_MONTH, utc_month(F.col("bar_ts"))), path, [BAR_MONTH])
+    rows = q.merge_feed(reduce_bars(t.bars).limit(0), feed).withColumn(BAR_MONTH, utc_month(F.col("bar_ts")))
+    return upsert_table(spark, path, rows, ["ticker", "bar_ts"], partition_col=BAR_MONTH).drop(BAR_MONTH)
 
 
 def scan_watchlists(spark: SparkSession, root: str, out: str) -> None:
