@@ -139,3 +139,54 @@ def test_asof_matches_linear_scan(spark):
         hit = next(((ts, c) for ts, c in bars if ts >= at), bars[-1])
         want[(ticker, stmt)] = (hit[0].replace(tzinfo=None), hit[1])
     assert got == want
+
+
+def _feed_quality_model(rows):
+    """Delivery statistics by their definitions, row by row."""
+    out = {}
+    for ticker in {r[0] for r in rows}:
+        # NaN closes count as equal to each other, as in Spark and SQL grouping.
+        mine = [r[:3] + (("nan",) if r[3] is not None and math.isnan(r[3]) else (r[3],)) + r[4:]
+                for r in rows if r[0] == ticker]
+        distinct = set(mine)
+        bars = {r[1] for r in mine}
+        corrected = sum(1 for b in bars if len({r[2] for r in mine if r[1] == b}) > 1)
+        late = sum(
+            1
+            for r in distinct
+            if r[2] is not None
+            and any(s[1] == r[1] and s[4] < r[4] and s[2] is not None and s[2] > r[2] for s in distinct)
+        )
+        out[ticker] = (
+            len(mine), len(bars), len(mine) - len(distinct), corrected, late,
+            sum(1 for r in mine if r[3] == "nan" or not usable(r[3])),
+            min(r[4] for r in mine).replace(tzinfo=None), max(r[4] for r in mine).replace(tzinfo=None),
+        )
+    return out
+
+
+@pytest.mark.parametrize("seed", [1, 2, 3])
+def test_feed_quality_matches_definitions(spark, seed):
+    from tickwise.operators.quality import feed_quality
+    from tickwise.sources.schemas import BAR_UPDATES
+
+    rng = random.Random(seed)
+    rows = []
+    # Made-up feed deliveries: one bar gets most of them, with many revisions,
+    # arrival ties, exact copies and unusable closes.
+    for i in range(400):
+        ticker = rng.choice(["A", "A", "A", "B", "C"])
+        bar = T0 + dt.timedelta(days=0 if rng.random() < 0.6 else rng.randint(1, 5))
+        rev = rng.randint(0, 6)
+        close = rng.choice([1.0, 2.5, None, float("nan"), float("inf")])
+        arrival = bar + dt.timedelta(minutes=rng.randint(0, 30))
+        rows.append((ticker, bar, rev, close, arrival))
+        if rng.random() < 0.2:
+            rows.append(rows[-1])
+    got = {
+        r.ticker: (r.n_rows, r.n_bars, r.n_repeats, r.n_corrected, r.n_out_of_order, r.n_nan_close,
+                   r.first_arrival_ts, r.last_arrival_ts)
+        for r in feed_quality(spark.createDataFrame(rows, BAR_UPDATES)).collect()
+    }
+    want = _feed_quality_model(rows)
+    assert got == want

@@ -142,19 +142,39 @@ def feed_quality(updates: DataFrame) -> DataFrame:
     """Per-ticker delivery statistics of the live feed.
 
     A correction is out of order when some row of the same bar with a strictly
-    earlier arrival already carried a higher revision.  That check is a window
-    per (ticker, bar_ts): a handful of deliveries per bar.
+    earlier arrival already carried a higher revision.  Equivalently, a row
+    with revision ``v`` arriving at ``a`` is out of order when some revision
+    above ``v`` first arrived before ``a``.  The first arrival of every
+    (bar, revision) is a partial aggregate, the earliest first arrival of any
+    higher revision is a running minimum over the bar's distinct revisions,
+    and rows meet it through a join on (ticker, bar_ts, revision), which
+    adaptive execution splits when one key is large.  No task has to hold all
+    deliveries of one bar, however many there are.
     """
     whole = updates.groupBy("ticker", "bar_ts", "revision", "close", "arrival_ts").agg(
         F.count(F.lit(1)).alias("_copies")
     )
-    earlier = (
+    keys = ["ticker", "bar_ts", "revision"]
+    higher = (
         Window.partitionBy("ticker", "bar_ts")
-        .orderBy(F.unix_micros("arrival_ts"))
-        .rangeBetween(Window.unboundedPreceding, -1)
+        .orderBy(F.col("revision").desc_nulls_last())
+        .rowsBetween(Window.unboundedPreceding, -1)
     )
-    flagged = whole.withColumn(
-        "_ooo", F.coalesce(F.max("revision").over(earlier) > F.col("revision"), F.lit(False))
+    thresholds = (
+        whole.groupBy(*keys)
+        .agg(F.min("arrival_ts").alias("_first"))
+        .withColumn("_higher_first", F.min("_first").over(higher))
+        .select(*[F.col(k).alias(f"_t_{k}") for k in keys], "_higher_first")
+    )
+    flagged = whole.join(
+        thresholds,
+        [whole[k].eqNullSafe(thresholds[f"_t_{k}"]) for k in keys],
+    ).withColumn(
+        "_ooo",
+        F.coalesce(
+            F.col("revision").isNotNull() & (F.col("_higher_first") < F.col("arrival_ts")),
+            F.lit(False),
+        ),
     )
     per_bar = flagged.groupBy("ticker", "bar_ts").agg(
         F.sum("_copies").alias("_rows"),
