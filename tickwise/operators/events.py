@@ -318,14 +318,29 @@ def order_events(watchlist: DataFrame, agenda: DataFrame) -> DataFrame:
 
 
 def earnings_clean(earnings: DataFrame, as_of: dt.datetime) -> DataFrame:
-    """Earnings rows with local dates, usable estimates and repeated instants counted."""
+    """Earnings rows with local dates, usable estimates and repeated instants counted.
+
+    The count per (ticker, event_ts) is a partial aggregate joined back to the
+    rows, so a key with very many rows is counted on the map side and its rows
+    can be split over several join tasks; a window would put them all in one.
+    """
     tz = F.coalesce(F.col("tz"), F.lit("UTC"))
 
     def nan_null(c: str) -> Column:
         return F.when(~F.isnan(F.col(c)), F.col(c))
 
-    same = Window.partitionBy("ticker", "event_ts")
-    return earnings.select(
+    counts = earnings.groupBy("ticker", "event_ts").agg(
+        F.count(F.lit(1)).cast("int").alias("n_same_instant")
+    )
+    counts = counts.select(
+        F.col("ticker").alias("_c_ticker"), F.col("event_ts").alias("_c_event_ts"), "n_same_instant"
+    )
+    joined = earnings.join(
+        counts,
+        earnings["ticker"].eqNullSafe(counts["_c_ticker"])
+        & earnings["event_ts"].eqNullSafe(counts["_c_event_ts"]),
+    )
+    return joined.select(
         "ticker",
         "pos",
         "event_ts",
@@ -335,6 +350,6 @@ def earnings_clean(earnings: DataFrame, as_of: dt.datetime) -> DataFrame:
         nan_null("reported_eps").alias("reported_eps"),
         nan_null("surprise_pct").alias("surprise_pct"),
         has_estimate(F.col("eps_estimate")).alias("has_estimate"),
-        F.count(F.lit(1)).over(same).cast("int").alias("n_same_instant"),
+        "n_same_instant",
         (F.col("event_ts") < ts_literal(as_of)).alias("is_past"),
     )
