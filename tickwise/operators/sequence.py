@@ -28,6 +28,14 @@ from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
+from pyspark.sql.types import (
+    ByteType,
+    IntegerType,
+    LongType,
+    ShortType,
+    TimestampNTZType,
+    TimestampType,
+)
 
 # A key with more rows than this is split over several tasks.
 DEFAULT_HOT_ROWS = 2_000_000
@@ -65,7 +73,7 @@ def ordered_windows(
     if lookback < 0:
         raise ValueError("lookback must be >= 0")
     chunk_rows = max(lookback + 1, hot_rows // 4)
-    ts = F.unix_micros(F.col(order))
+    ts = _order_value(df, order)
 
     w = Window.partitionBy(key).orderBy(order)
     hot_keys = _hot_keys(df if sizing is None else sizing, key, hot_rows)
@@ -212,6 +220,16 @@ def reduced_windows(
     )
 
 
+def _order_value(df: DataFrame, order: str) -> Column:
+    """The order column as a long for percentiles: microseconds for times, else the integer."""
+    kind = df.schema[order].dataType
+    if isinstance(kind, (TimestampType, TimestampNTZType)):
+        return F.unix_micros(F.col(order))
+    if isinstance(kind, (ByteType, ShortType, IntegerType, LongType)):
+        return F.col(order).cast("long")
+    raise TypeError(f"order column {order} must be a timestamp or an integer, not {kind.simpleString()}")
+
+
 def _with_position(df: DataFrame, w: WindowSpec, order: str) -> DataFrame:
     return df.withColumn("seq_pos", (F.row_number().over(w) - 1).cast("long")).withColumn(
         "seq_last", F.lead(F.col(order)).over(w).isNull()
