@@ -292,7 +292,7 @@ def chart_series(
 
 def chart_series_job(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
-    ind = scan.indicator_table(t.bars, t.instruments)
+    ind = scan.indicator_rows(t.bars)
     markers = st.earnings_markers(t.statement_cells, t.bars)
     return chart_series(ind, markers)
 
@@ -348,9 +348,8 @@ def dashboard_data_job(spark: SparkSession, root: str) -> DataFrame:
     watched = watched_tickers(t.watchlist)
     directory = wl.ticker_directory(t.watchlist, t.instruments, t.bars)
     summary = scan.ticker_summary(scan.watchlist_scan(t.bars, t.watchlist, t.instruments))
-    ind = scan.indicator_table(
-        in_lookback(t.bars, SCAN_AS_OF, DEFAULT_LOOKBACK_DAYS).join(watched, "ticker", "left_semi"),
-        t.instruments,
+    ind = scan.indicator_rows(
+        in_lookback(t.bars, SCAN_AS_OF, DEFAULT_LOOKBACK_DAYS).join(watched, "ticker", "left_semi")
     )
     markers = st.earnings_markers(
         t.statement_cells.join(watched, "ticker", "left_semi"),

@@ -205,8 +205,7 @@ def indicator_table(
     hot_rows: int = DEFAULT_HOT_ROWS,
 ) -> DataFrame:
     """Every bar in the lookback with all averages, regime, regime change and name."""
-    sig = signals(in_lookback(bars, as_of, period_days), cfg, cfg.windows, hot_rows)
-    named = company_names(sig, instruments)
+    named = company_names(indicator_rows(bars, cfg, as_of, period_days, hot_rows), instruments)
     return named.select(
         "ticker",
         "company_name",
@@ -218,6 +217,20 @@ def indicator_table(
     )
 
 
+def indicator_rows(
+    bars: DataFrame,
+    cfg: SignalConfig = SignalConfig(),
+    as_of: dt.datetime = SCAN_AS_OF,
+    period_days: int | None = DEFAULT_LOOKBACK_DAYS,
+    hot_rows: int = DEFAULT_HOT_ROWS,
+) -> DataFrame:
+    """``indicator_table`` without the name: for consumers such as charts that do not show it."""
+    sig = signals(in_lookback(bars, as_of, period_days), cfg, cfg.windows, hot_rows)
+    return sig.select(
+        "ticker", "bar_ts", "close", *[f"sma_{w}" for w in cfg.windows], "regime", "regime_change"
+    )
+
+
 def action_history(
     bars: DataFrame,
     instruments: DataFrame,
