@@ -39,3 +39,17 @@ def test_batch_plans_run_no_python(spark):
 def test_top_news_limits_before_the_shuffle(spark):
     plan = executed(reports.top_news_job(spark, root()))
     assert "WindowGroupLimit" in plan and "Partial" in plan
+
+
+def test_per_key_counts_use_no_window_over_rows(spark):
+    import re
+
+    from tickwise.operators.quality import feed_quality
+    from tickwise.sources.readers import read_table
+
+    plan = executed(reports.earnings_ingest_job(spark, root()))
+    assert "Window" not in plan
+    # The only window of the feed statistics runs over (bar, revision) first arrivals.
+    plan = executed(feed_quality(read_table(spark, root(), "bar_updates")))
+    windows = [line for line in plan.splitlines() if re.match(r"\s*[:+\- ]*Window \[", line)]
+    assert len(windows) == 1 and "min(_first" in windows[0], windows
