@@ -24,6 +24,13 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.schema(schemas.TABLES[name]).parquet(table_path(root, name))
 
 
+# Session setting: the most input bytes one micro-batch of a file stream reads,
+# so a backlog (a first run over history, or catching up after a stop) is
+# consumed in bounded batches rather than one huge one.
+MAX_BYTES_CONF = "spark.tickwise.stream.maxBytesPerTrigger"
+DEFAULT_MAX_BYTES = str(64 * 1024**3)  # 64 GiB, as a plain byte count
+
+
 def read_stream(
     spark: SparkSession, root: str, name: str, max_files_per_trigger: int | None = None
 ) -> DataFrame:
@@ -31,11 +38,16 @@ def read_stream(
 
     ``<root>/<name>.parquet`` may be a folder that new files land in, or a
     single file; a single file is streamed through its parent folder with a
-    file-name filter, because a file source watches folders.
+    file-name filter, because a file source watches folders.  Each micro-batch
+    reads at most ``max_files_per_trigger`` files when given, otherwise at
+    most the bytes named by ``spark.tickwise.stream.maxBytesPerTrigger``
+    (a byte count, default 64 GiB; a batch always takes at least one file).
     """
     reader = spark.readStream.schema(schemas.TABLES[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    else:
+        reader = reader.option("maxBytesPerTrigger", spark.conf.get(MAX_BYTES_CONF, DEFAULT_MAX_BYTES))
     path = table_path(root, name)
     if _is_folder(spark, path):
         return reader.parquet(path)
