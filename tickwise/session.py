@@ -6,7 +6,7 @@ is a convenience for the command line and the tests.
 
 from __future__ import annotations
 
-import os
+import tempfile
 
 from pyspark.sql import SparkSession
 
@@ -56,18 +56,18 @@ def use_utc(spark: SparkSession) -> None:
 def checkpoint_dir(spark: SparkSession, fallback: str | None = None) -> str:
     """The shared checkpoint folder the cluster names in ``spark.checkpoint.dir``.
 
-    A fallback is applied only when the setting is unset (tests and local
-    runs); on a cluster the configured shared folder is always used.
+    Only where that is unset does a local session get a folder of its own
+    (``fallback``, or a new temporary one) for the rest of its life.
     """
-    current = spark.conf.get(CHECKPOINT_CONF, None)
+    context = spark.sparkContext
+    current = spark.conf.get(CHECKPOINT_CONF, None) or context.getCheckpointDir()
     if current:
-        spark.sparkContext.setCheckpointDir(current)
+        if not context.getCheckpointDir():
+            context.setCheckpointDir(current)
         return current
     if fallback is None:
-        raise RuntimeError(
-            f"{CHECKPOINT_CONF} is not set; configure a shared folder for checkpoints"
-        )
-    os.makedirs(fallback, exist_ok=True)
-    spark.conf.set(CHECKPOINT_CONF, fallback)
-    spark.sparkContext.setCheckpointDir(fallback)
-    return fallback
+        if not context.master.startswith("local"):
+            raise RuntimeError(f"{CHECKPOINT_CONF} is not set; configure a shared folder for checkpoints")
+        fallback = tempfile.mkdtemp(prefix="tickwise-checkpoint-")
+    context.setCheckpointDir(fallback)
+    return context.getCheckpointDir()
