@@ -89,6 +89,7 @@ class LanguageModel:
 
 def fit_languages(
     labelled: DataFrame,
+    id_col: str = "doc_id",
     text_col: str = "text",
     lang_col: str = "lang",
     sample_per_language: int = SAMPLE_PER_LANGUAGE,
@@ -97,10 +98,11 @@ def fit_languages(
     """Learn from all rows that have a text and a language.
 
     Rarity weights count every row.  Centroids come from about
-    ``sample_per_language`` rows of each language, picked by a hash of the text;
+    ``sample_per_language`` rows of each language, picked by a hash of the id;
     each language is clustered in a task of its own.
     """
-    rows = labelled.select(F.col(text_col).alias("text"), F.col(lang_col).alias("lang")).dropna()
+    rows = labelled.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.col(lang_col).alias("lang"))
+    rows = rows.dropna(subset=["text", "lang"])
     sizes = {row["lang"]: row["count"] for row in rows.groupBy("lang").count().collect()}
     if not sizes:
         return LanguageModel((), np.zeros((0, DIMENSIONS)), np.zeros((0, _LENGTH_BANDS)), np.zeros(DIMENSIONS))
@@ -131,9 +133,10 @@ def fit_languages(
         return pd.DataFrame({"lang": lang, "centroid": [x.tobytes() for x in found], "floors": floors.tobytes()})
 
     shares = F.create_map(*[F.lit(x) for lang, n in sizes.items() for x in (lang, min(1.0, sample_per_language / n))])
-    place = F.pmod(F.xxhash64("text", F.lit("sample")), F.lit(1_000_000)) / 1_000_000
+    place = F.pmod(F.xxhash64("id", F.lit("sample")), F.lit(1_000_000)) / 1_000_000
     learned = (
         rows.where(place < shares[F.col("lang")])
+        .select("text", "lang")
         .groupBy("lang")
         .applyInPandas(centroids, "lang string, centroid binary, floors binary")
         .orderBy("lang", "centroid")

@@ -25,7 +25,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickwise.llm.tokens import encoder, tokenizer_path
+from tickwise.llm.tokens import encoder, small_batches, tokenizer_path
 from tickwise.session import checkpoint_dir
 
 SEQUENCE_TOKENS = 2048
@@ -111,7 +111,7 @@ def _encode(batches: Iterator[pa.RecordBatch], path: str) -> Iterator[pa.RecordB
     """Token ids of each document, and how many tokens of its source the task has seen before it."""
     seen: dict[str, int] = {}
     task = TaskContext.get().partitionId()
-    for batch in batches:
+    for batch in small_batches(batches, "text"):
         ids = [np.append(x, np.uint32(END_OF_DOCUMENT)) for x in encoder(path).encode(batch.column("text"))]
         sources, before = batch.column("source").to_pylist(), []
         for source, own in zip(sources, ids):

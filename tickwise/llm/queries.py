@@ -9,11 +9,14 @@ from pyspark.sql import functions as F
 
 from tickwise.llm.decontaminate import benchmark_matches
 from tickwise.llm.language_id import fit_languages, predict_language
+from tickwise.llm.language_model import score_texts
 from tickwise.llm.packing import pack_documents
 from tickwise.llm.secret_scan import BASE_KINDS, secret_spans
 from tickwise.llm.sharding import shard_by_bytes
 from tickwise.llm.simhash_dedup import near_duplicates
 from tickwise.llm.token_store import ids_crc32, read_tokens, write_tokens
+from tickwise.llm.toxicity import fit_toxicity, toxicity_score
+from tickwise.llm.vector_search import nearest_neighbours
 from tickwise.session import checkpoint_dir
 
 
@@ -80,3 +83,24 @@ def token_store_job(spark: SparkSession, root: str) -> DataFrame:
     path = f"{checkpoint_dir(spark)}/tokens-{uuid.uuid4().hex}"
     write_tokens(_table(spark, root, "documents"), path)
     return read_tokens(spark, path).select("doc_id", "start", "n_tokens", ids_crc32("ids").alias("ids_crc32"))
+
+
+def neighbours_job(spark: SparkSession, root: str) -> DataFrame:
+    """The 20 nearest vectors of every twentieth one, among all others."""
+    return nearest_neighbours(_table(spark, root, "embeddings"), "vec_id % 20 = 0")
+
+
+def toxicity_job(spark: SparkSession, root: str) -> DataFrame:
+    """Toxicity of every document, learnt from the labels of four fifths of them."""
+    docs = _table(spark, root, "documents").select("doc_id", "text").withColumn("held_out", _fold(5) == 0)
+    labels = _table(spark, root, "labels").select("doc_id", "toxic")
+    model = fit_toxicity(docs.where(~F.col("held_out")).join(labels, "doc_id", "left"), "toxic")
+    scored = docs.select("doc_id", "held_out", toxicity_score(model, "text").alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
+
+
+def language_model_job(spark: SparkSession, root: str) -> DataFrame:
+    """Log-probability of every document under a model learnt from six sevenths of them."""
+    docs, held_out = _table(spark, root, "documents"), _fold(7) == 2
+    scored = score_texts(docs, learn_from=~held_out)
+    return scored.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tickwise.llm.tokens import encoder, tokenizer_path
+from tickwise.llm.tokens import encoder, small_batches, tokenizer_path
 
 END_OF_DOCUMENT = 2
 
@@ -38,7 +38,7 @@ def write_tokens(
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         written = 0
-        for batch in batches:
+        for batch in small_batches(batches, "text"):
             ids = [np.append(x, np.uint32(end_id)).astype(np.int32) for x in encoder(model).encode(batch.column(1))]
             ends = np.cumsum([0] + [len(x) for x in ids])
             columns = [

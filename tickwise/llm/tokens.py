@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import os
 import struct
+from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -16,7 +17,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-_KNOWN_PIECES = 1_000_000  # kept per Python worker, some 250 MB
+_KNOWN_PIECES = 400_000  # kept per Python worker, some 100 MB
+_TEXT_AT_ONCE = 8 << 20  # bytes
 # White space whose pieces depend on what follows: such texts are encoded whole.
 _UNUSUAL_SPACE = (
     r"[ \n]{2}| $|[\t\x0b\x0c\r\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]"
@@ -28,6 +30,15 @@ def tokenizer_path(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
+def small_batches(batches: Iterator[pa.RecordBatch], text_col: str) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of some megabytes of text, or of one longer text."""
+    for batch in batches:
+        sizes = pc.fill_null(pc.binary_length(batch.column(text_col)), 0).to_numpy(zero_copy_only=False)
+        number = np.cumsum(sizes, dtype=np.int64) // _TEXT_AT_ONCE
+        bounds = [0, *(np.flatnonzero(np.diff(number)) + 1).tolist(), batch.num_rows]
+        yield from (batch.slice(a, b - a) for a, b in zip(bounds, bounds[1:]) if b > a)
+
+
 class TextEncoder:
     """Encodes Arrow columns of texts with one tokenizer file.
 
