@@ -17,7 +17,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-_KNOWN_PIECES = 400_000  # kept per Python worker, some 100 MB
+_KNOWN_PIECES = 250_000  # in each of two generations per Python worker, some 120 MB together
+_TAIL = ".,;:!?"  # always a token apart from letters before it
 _TEXT_AT_ONCE = 8 << 20  # bytes
 # White space whose pieces depend on what follows: such texts are encoded whole.
 _UNUSUAL_SPACE = (
@@ -53,7 +54,11 @@ class TextEncoder:
         self._tokenizer.encode_special_tokens = True
         plain, spaced = self._library(["b", " b"])
         self.keeps_space = plain != spaced
+        upper, lower = self._library(["QUEUE", "queue"])
+        self.ignores_case = upper == lower
         self._known: dict[str, bytes] = {}
+        self._older: dict[str, bytes] = {}
+        self._tails: dict[str, bytes] = {"": b""}
 
     def _library(self, texts: list[str]) -> list[bytes]:
         """Ids of each text as little-endian unsigned 32-bit integers."""
@@ -61,12 +66,29 @@ class TextEncoder:
         return [struct.pack(f"<{len(ids)}I", *ids) for ids in (x.ids for x in encoded)]
 
     def _pieces(self, pieces: list[str]) -> list[bytes]:
+        """Ids of each piece; words are looked up without the punctuation and, if it makes no difference, case."""
+        words, tails = [], []
+        for piece in pieces:
+            word = piece.rstrip(_TAIL)
+            if word == piece or not word[-1:].isalpha():
+                word, tail = piece, ""
+            else:
+                tail = piece[len(word) :]
+            words.append(word.lower() if self.ignores_case and word.isascii() else word)
+            tails.append(tail)
+        for known, texts, space in ((self._words(words), words, self.keeps_space), (self._tails, tails, False)):
+            new = list({text for text in texts if text not in known})
+            known.update(zip(new, self._library([" " + x if space and x[:1] not in ("", "\n") else x for x in new])))
+        return [self._known[word] + self._tails[tail] for word, tail in zip(words, tails)]
+
+    def _words(self, wanted: list[str]) -> dict[str, bytes]:
+        """Known words, after dropping those not asked for lately if there are too many."""
         if len(self._known) > _KNOWN_PIECES:
-            self._known = {}
-        new = [piece for piece in pieces if piece not in self._known]
-        texts = [piece if piece[:1] in ("", "\n") else " " + piece for piece in new] if self.keeps_space else new
-        self._known.update(zip(new, self._library(texts)))
-        return [self._known[piece] for piece in pieces]
+            self._known, self._older = {}, self._known
+        for word in wanted:
+            if word in self._older and word not in self._known:
+                self._known[word] = self._older[word]
+        return self._known
 
     def encode(self, texts: pa.Array) -> list[np.ndarray]:
         """Ids of each text as unsigned 32-bit integers; none for null and empty texts."""
