@@ -109,7 +109,7 @@ def test_latest_is_last_bar_of_model(spark):
     rows = random_bars(3)
     series = reduce_model(rows)
     want = model(series, CFG)
-    got = scan.latest_decisions(spark.createDataFrame(rows, BARS), CFG, hot_rows=40).collect()
+    got = scan.latest_decisions(spark.createDataFrame(rows, BARS), CFG).collect()
     assert {r.ticker for r in got} == {t for t, bars in series.items() if bars}
     for r in got:
         last_ts = series[r.ticker][-1][0].replace(tzinfo=None)

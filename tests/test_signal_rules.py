@@ -53,9 +53,8 @@ def test_regime_and_change(case_bars, hot_rows):
         assert got[name] == (regime, change), name
 
 
-@pytest.mark.parametrize("hot_rows", [2_000_000, 2])
-def test_latest_action(case_bars, hot_rows):
-    got = {r.ticker: r.action for r in scan.latest_decisions(case_bars, CFG, hot_rows).collect()}
+def test_latest_action(case_bars):
+    got = {r.ticker: r.action for r in scan.latest_decisions(case_bars, CFG).collect()}
     assert got == {name: case[3] for name, case in CASES.items()}
 
 

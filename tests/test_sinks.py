@@ -63,7 +63,7 @@ def test_upsert_rewrites_only_the_partitions_it_reaches(spark):
     from pyspark.sql import functions as F
 
     from tickwise.functions.times import BAR_MONTH, utc_month
-    from tickwise.sources.sinks import upsert_table
+    from tickwise.sources.sinks import read_upserted, upsert_table
 
     out = os.path.join(tempfile.mkdtemp(prefix="out-"), "bars")
     schema = "ticker string, bar_ts timestamp, close double"
@@ -82,14 +82,15 @@ def test_upsert_rewrites_only_the_partitions_it_reaches(spark):
     upsert_table(spark, out, frame(base), ["ticker", "bar_ts"], partition_col=BAR_MONTH)
 
     def files():
-        return {
-            d: sorted(f for f in os.listdir(os.path.join(out, d)) if f.endswith(".parquet"))
-            for d in sorted(os.listdir(out))
-            if d.startswith(BAR_MONTH)
-        }
+        """Data files behind each month of the table."""
+        rows = read_upserted(spark, out).select(BAR_MONTH, F.input_file_name().alias("file")).distinct()
+        found = {}
+        for row in rows.collect():
+            found.setdefault(row[BAR_MONTH], set()).add(row.file)
+        return found
 
     before = files()
-    assert sorted(before) == [f"{BAR_MONTH}=202401", f"{BAR_MONTH}=202402", f"{BAR_MONTH}=202403"]
+    assert sorted(before) == [202401, 202402, 202403]
     # Replace one February bar, fill the NULL one and add a new February bar (the last
     # second of the month, which is still February in UTC).
     update = [("A", day(2, 1), 99.0), ("B", day(2, 3), 7.5),
@@ -97,8 +98,8 @@ def test_upsert_rewrites_only_the_partitions_it_reaches(spark):
     for _ in range(2):
         got = upsert_table(spark, out, frame(update), ["ticker", "bar_ts"], partition_col=BAR_MONTH)
         after = files()
-        assert after[f"{BAR_MONTH}=202401"] == before[f"{BAR_MONTH}=202401"]
-        assert after[f"{BAR_MONTH}=202403"] == before[f"{BAR_MONTH}=202403"]
+        assert after[202401] == before[202401]
+        assert after[202403] == before[202403]
         want = {(t, ts): c for t, ts, c in base}
         want.update({(t, ts): c for t, ts, c in update})
         rows = got.select("ticker", "bar_ts", "close", BAR_MONTH).collect()
@@ -106,3 +107,31 @@ def test_upsert_rewrites_only_the_partitions_it_reaches(spark):
             (t, ts.astimezone(utc).replace(tzinfo=None), c) for (t, ts), c in want.items()
         )
         assert all(r[BAR_MONTH] == r.bar_ts.year * 100 + r.bar_ts.month for r in rows)
+
+
+def test_a_stopped_merge_leaves_the_table_whole(spark):
+    from tickwise.sources.sinks import read_upserted, upsert_table
+
+    out = os.path.join(tempfile.mkdtemp(prefix="out-"), "current")
+    schema = "ticker string, month int, price double"
+
+    def merge(rows):
+        return upsert_table(spark, out, spark.createDataFrame(rows, schema), ["ticker"], partition_col="month")
+
+    merge([("A", 1, 1.0), ("B", 1, 2.0), ("C", 12, 3.0)])
+    # Made up: what a write leaves that was stopped before it was complete.
+    spark.createDataFrame([("A", 9.0)], "ticker string, price double").write.parquet(f"{out}/version=0000000002/month=1")
+    assert {tuple(r) for r in read_upserted(spark, out).select("ticker", "price").collect()} == {("A", 1.0), ("B", 2.0), ("C", 3.0)}
+    got = merge([("A", 1, 5.0)])
+    assert {tuple(r) for r in got.select("ticker", "price").collect()} == {("A", 5.0), ("B", 2.0), ("C", 3.0)}
+
+
+def test_upsert_of_no_rows(spark):
+    from tickwise.sources.sinks import upsert_table
+
+    out = os.path.join(tempfile.mkdtemp(prefix="out-"), "t")
+    empty = spark.createDataFrame([], "ticker string, month int")
+    assert upsert_table(spark, out, empty, ["ticker"], partition_col="month").count() == 0
+    rows = spark.createDataFrame([("A", 1)], "ticker string, month int")
+    assert upsert_table(spark, out, rows, ["ticker"], partition_col="month").count() == 1
+    assert upsert_table(spark, out, empty, ["ticker"], partition_col="month").count() == 1

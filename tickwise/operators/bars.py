@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickwise.functions.times import ts_literal
@@ -95,8 +95,18 @@ def known_at(bars: DataFrame, when: dt.datetime) -> DataFrame:
     return bars.where(F.col("ingested_ts") <= ts_literal(when))
 
 
-def unusable_close(c: Column) -> Column:
-    return ~is_finite(c)
+def newest_bars(bars: DataFrame, n: int) -> DataFrame:
+    """All versions of each ticker's last ``n`` bars; older ones are cut before the shuffle."""
+    nth = F.dense_rank().over(Window.partitionBy("ticker").orderBy(F.desc("bar_ts")))
+    return bars.withColumn("_nth", nth).where(F.col("_nth") <= n).drop("_nth")
+
+
+def latest_close(bars: DataFrame) -> DataFrame:
+    """Time and close of each ticker's last bar (NULL when unusable), by one aggregate."""
+    newest = F.max(F.struct("bar_ts", _winner("ingested_ts", []).alias("_w"))).alias("_l")
+    return bars.groupBy("ticker").agg(newest).select(
+        "ticker", F.col("_l.bar_ts").alias("bar_ts"), F.col("_l._w._k").alias("close")
+    )
 
 
 __all__ = [
@@ -104,7 +114,8 @@ __all__ = [
     "finite_or_null",
     "in_lookback",
     "known_at",
+    "latest_close",
+    "newest_bars",
     "price_history",
     "reduce_bars",
-    "unusable_close",
 ]

@@ -37,6 +37,8 @@ from pyspark.sql.types import (
     TimestampType,
 )
 
+from tickwise.session import checkpoint_dir
+
 # A key with more rows than this is split over several tasks.
 DEFAULT_HOT_ROWS = 2_000_000
 # Upper bound on the number of time segments a hot key is cut into.
@@ -80,23 +82,22 @@ def ordered_windows(
     if hot_keys is None:
         return build(_with_position(df, w, order), w)
 
-    counts = df.join(F.broadcast(hot_keys.select(key)), key, "left_semi").groupBy(key).agg(
-        F.count(F.lit(1)).alias("_n")
-    )
-    hot = counts.where(F.col("_n") > F.lit(hot_rows))
+    # Ordinary keys: one window per key, straight from the input.
+    cold = df.join(F.broadcast(hot_keys), key, "left_anti")
+    cold_out = build(_with_position(cold, w, order), w)
+
+    # Hot keys: their rows are written once, and all that follows is derived from that copy.
+    # Exact positions come from time segments, then fixed-size chunks with halos.
+    checkpoint_dir(df.sparkSession)
+    hot = df.join(F.broadcast(hot_keys), key, "left_semi").checkpoint()
     fracs = [i / max_segments for i in range(1, max_segments)]
-    quantiles = (
-        df.join(F.broadcast(hot.select(key)), key, "left_semi")
-        .groupBy(key)
-        .agg(F.percentile_approx(ts, fracs, 16 * max_segments).alias("_q"))
-    )
-    n_seg = F.least(F.lit(max_segments), F.ceil(F.col("_n") / F.lit(chunk_rows))).cast("int")
     picks = F.expr(
         f"transform(sequence(1, greatest(_k - 1, 1)), j -> _q[cast(j * {max_segments} / _k as int) - 1])"
     )
     splits = (
-        hot.join(quantiles, key)
-        .withColumn("_k", n_seg)
+        hot.groupBy(key)
+        .agg(F.count(F.lit(1)).alias("_n"), F.percentile_approx(ts, fracs, 16 * max_segments).alias("_q"))
+        .withColumn("_k", F.least(F.lit(max_segments), F.ceil(F.col("_n") / F.lit(chunk_rows))).cast("int"))
         .withColumn(
             "_splits",
             F.when(F.col("_k") > 1, F.array_sort(F.array_distinct(picks))).otherwise(
@@ -104,16 +105,9 @@ def ordered_windows(
             ),
         )
         .select(key, "_n", "_splits")
+        .checkpoint()
     )
-
-    tagged = df.join(F.broadcast(splits), key, "left")
-
-    # Ordinary keys: one window per key.
-    cold = tagged.where(F.col("_splits").isNull()).drop("_n", "_splits")
-    cold_out = build(_with_position(cold, w, order), w)
-
-    # Hot keys: exact positions from time segments, then fixed-size chunks with halos.
-    hot_part = tagged.where(F.col("_splits").isNotNull()).withColumn(
+    hot_part = hot.join(F.broadcast(splits), key).withColumn(
         "_seg", F.size(F.filter("_splits", lambda x: x <= ts))
     )
     w_seg = Window.partitionBy(key, "_seg").orderBy(order)
@@ -169,13 +163,20 @@ DEFAULT_HOT_CHECK_TTL = 600
 _hot_check_cache: dict[tuple, tuple[float, bool]] = {}
 
 
-def _hot_keys(sizing: DataFrame, key: str, hot_rows: int) -> DataFrame | None:
+def has_hot_key(df: DataFrame, key: str = "ticker", hot_rows: int = DEFAULT_HOT_ROWS) -> bool:
+    """Whether any key of ``df`` is so large that its windows are split over tasks."""
+    return _hot_keys(df, key, hot_rows) is not None
+
+
+def _hot_keys(sizing: DataFrame, key: str, hot_rows: int | None) -> DataFrame | None:
     """Keys of ``sizing`` with more than ``hot_rows`` rows, or None when there are none.
 
     The probe is one small job (a partial count per key and a one-row limit);
     its yes/no answer is cached per input plan for a configurable time, like
     table statistics, so repeated queries over the same input skip it.
     """
+    if hot_rows is None:
+        return None
     hot = sizing.groupBy(key).agg(F.count(F.lit(1)).alias("_n0")).where(
         F.col("_n0") > F.lit(hot_rows)
     )
@@ -189,7 +190,10 @@ def _hot_keys(sizing: DataFrame, key: str, hot_rows: int) -> DataFrame | None:
     else:
         has_hot = hot.limit(1).count() > 0
         _hot_check_cache[plan_key] = (now, has_hot)
-    return hot.select(key) if has_hot else None
+    if not has_hot:
+        return None
+    checkpoint_dir(spark)
+    return hot.select(key).checkpoint()
 
 
 def reduced_windows(
@@ -199,7 +203,7 @@ def reduced_windows(
     lookback: int,
     key: str = "ticker",
     order: str = "bar_ts",
-    hot_rows: int = DEFAULT_HOT_ROWS,
+    hot_rows: int | None = DEFAULT_HOT_ROWS,
 ) -> DataFrame:
     """``ordered_windows(reduce(raw), build, ...)`` with a single shuffle when no key is hot.
 
@@ -210,11 +214,15 @@ def reduced_windows(
     plan has one exchange and one sort.  With a hot key the reduction keeps its
     own exchange on (key, order) with map-side combining, so copies of one row
     never gather in one task, and the hot key is spread by ``ordered_windows``.
+
+    ``hot_rows=None`` is for input already cut to a few rows per key: it is
+    neither checked nor shuffled again.
     """
     hot_keys = _hot_keys(raw, key, hot_rows)
     if hot_keys is None:
         w = Window.partitionBy(key).orderBy(order)
-        return build(_with_position(reduce(raw.repartition(key)), w, order), w)
+        spread = raw if hot_rows is None else raw.repartition(key)
+        return build(_with_position(reduce(spread), w, order), w)
     return ordered_windows(
         reduce(raw), build, lookback, key=key, order=order, hot_rows=hot_rows, sizing=raw
     )
@@ -236,11 +244,6 @@ def _with_position(df: DataFrame, w: WindowSpec, order: str) -> DataFrame:
     )
 
 
-def key_window(key: str = "ticker", order: str = "bar_ts") -> WindowSpec:
-    """The plain per-key window, for small inputs such as hand-built tests."""
-    return Window.partitionBy(key).orderBy(order)
-
-
 def running(w: WindowSpec) -> WindowSpec:
     return w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
 

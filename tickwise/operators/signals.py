@@ -98,33 +98,11 @@ def add_signals(df: DataFrame, w: WindowSpec, cfg: SignalConfig, windows: list[i
     )
 
 
-def signal_frame(
-    bars: DataFrame,
-    cfg: SignalConfig = SignalConfig(),
-    windows: list[int] | None = None,
-    hot_rows: int = DEFAULT_HOT_ROWS,
-    sizing: DataFrame | None = None,
-) -> DataFrame:
-    """Signals for every reduced bar (input from ``reduce_bars``), balanced per ticker.
-
-    ``sizing`` is the raw input, used only to look for very large tickers.
-    """
-    windows = sorted({*(windows or [cfg.short, cfg.long]), cfg.short, cfg.long})
-    lookback = max(windows) + 1
-    return ordered_windows(
-        bars,
-        lambda frame, w: add_signals(frame, w, cfg, windows),
-        lookback=lookback,
-        hot_rows=hot_rows,
-        sizing=sizing,
-    )
-
-
 def bar_signals(
     raw_bars: DataFrame,
     cfg: SignalConfig = SignalConfig(),
     windows: list[int] | None = None,
-    hot_rows: int = DEFAULT_HOT_ROWS,
+    hot_rows: int | None = DEFAULT_HOT_ROWS,
 ) -> DataFrame:
     """Signals for every bar of raw (unreduced) bars: one version per (ticker, bar_ts)."""
     windows = sorted({*(windows or [cfg.short, cfg.long]), cfg.short, cfg.long})
@@ -135,7 +113,3 @@ def bar_signals(
         lookback=max(windows) + 1,
         hot_rows=hot_rows,
     )
-
-
-def drop_internal(df: DataFrame) -> DataFrame:
-    return df.drop(*[c for c in df.columns if c.startswith("_")])

@@ -42,19 +42,25 @@ def ingest_bars(spark: SparkSession, root: str, out: str) -> None:
 def merge_feed_into_bars(spark: SparkSession, root: str, out: str):
     """Upsert the final live-feed version of each bar into the merged bar table.
 
-    The table starts as the reduced history (source 'history'); feed rows
-    replace rows with the same (ticker, bar_ts).  Re-applying the same feed
-    leaves the table unchanged.  The table is partitioned by the bar's UTC
-    month, so a merge rewrites only the months the feed reaches.
+    The table holds the reduced history (source 'history') with feed rows in
+    place of those with the same (ticker, bar_ts).  It is partitioned by the
+    bar's UTC month.  The first merge writes the whole history; later ones take
+    from it the months in which bars were ingested since then, and from the feed
+    every month it reaches.  Re-applying the same input changes nothing.
     """
     t, o = Tables(spark, root), job_outputs(out)
-    path = o["merged_bars"]
+    path, month = o["merged_bars"], utc_month(F.col("bar_ts"))
     feed = q.feed_latest_revision(t.bar_updates)
-    if not table_exists(spark, path):
-        history = q.merge_feed(reduce_bars(t.bars), feed.limit(0))
-        write_table(history.withColumn(BAR_MONTH, utc_month(F.col("bar_ts"))), path, [BAR_MONTH])
-    rows = q.merge_feed(reduce_bars(t.bars).limit(0), feed).withColumn(BAR_MONTH, utc_month(F.col("bar_ts")))
-    return upsert_table(spark, path, rows, ["ticker", "bar_ts"], partition_col=BAR_MONTH).drop(BAR_MONTH)
+    history = t.bars.withColumn(BAR_MONTH, month)
+    if table_exists(spark, o["merged_until"]):
+        seen = spark.read.parquet(o["merged_until"]).agg(F.max("ingested_ts")).first()[0]
+        changed = history.where(F.col("ingested_ts") > F.lit(seen)).select(BAR_MONTH)
+        changed = changed.union(feed.select(month)).distinct()
+        history = history.join(F.broadcast(changed), BAR_MONTH, "left_semi")
+    rows = q.merge_feed(reduce_bars(history), feed).withColumn(BAR_MONTH, month)
+    merged = upsert_table(spark, path, rows, ["ticker", "bar_ts"], partition_col=BAR_MONTH)
+    append_table(t.bars.agg(F.max("ingested_ts").alias("ingested_ts")), o["merged_until"])
+    return merged.drop(BAR_MONTH)
 
 
 def scan_watchlists(spark: SparkSession, root: str, out: str) -> None:
@@ -79,6 +85,7 @@ def write_agenda(spark: SparkSession, root: str, out: str, days: int = DEFAULT_H
     watched = watched_tickers(t.watchlist)
     names = wl.display_names(watched, t.instruments, t.bars)
     agenda = ev.upcoming_events(t.event_calendar, t.earnings_dates, AGENDA_AS_OF, days)
+    write_table(agenda, o["upcoming_events"])
     write_table(ev.agenda_report(watched, names, agenda, AGENDA_AS_OF, days), o["agenda"])
     write_table(ev.calendar_rejects(t.event_calendar), o["calendar_rejects"])
 

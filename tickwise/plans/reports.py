@@ -239,10 +239,6 @@ def ticker_directory_job(spark: SparkSession, root: str) -> DataFrame:
 # ---------------------------------------------------------------- charts and dashboard
 
 
-# Chart series drawn by default; the other averages start hidden.
-DEFAULT_SERIES = ("close", "sma_10", "sma_50", "buy", "sell", "earnings")
-
-
 def chart_series(
     indicators: DataFrame,
     markers: DataFrame,

@@ -20,9 +20,9 @@ from tickwise.config import (
     SignalConfig,
 )
 from tickwise.functions.values import two_decimals
-from tickwise.operators.bars import in_lookback, known_at, reduce_bars
+from tickwise.operators.bars import in_lookback, known_at, latest_close, newest_bars, reduce_bars
 from tickwise.operators.joins import broadcast_if_small, company_names, watched_tickers
-from tickwise.operators.sequence import DEFAULT_HOT_ROWS, ordered_windows, reduced_windows
+from tickwise.operators.sequence import DEFAULT_HOT_ROWS, has_hot_key, ordered_windows, reduced_windows
 from tickwise.operators.signals import (
     BUY,
     HOLD,
@@ -50,17 +50,19 @@ def signals(
     bars: DataFrame,
     cfg: SignalConfig = SignalConfig(),
     windows: list[int] | None = None,
-    hot_rows: int = DEFAULT_HOT_ROWS,
+    hot_rows: int | None = DEFAULT_HOT_ROWS,
 ) -> DataFrame:
     """Per reduced bar: close, averages, d_sign, regime, regime_change and action."""
     return bar_signals(bars, cfg, windows, hot_rows)
 
 
-def latest_decisions(
-    bars: DataFrame, cfg: SignalConfig = SignalConfig(), hot_rows: int = DEFAULT_HOT_ROWS
-) -> DataFrame:
-    """One decision per ticker at its last bar: ticker, bar_ts, price, action."""
-    sig = signals(bars, cfg, hot_rows=hot_rows)
+def latest_decisions(bars: DataFrame, cfg: SignalConfig = SignalConfig()) -> DataFrame:
+    """One decision per ticker at its last bar: ticker, bar_ts, price, action.
+
+    The rule compares the last two bars' averages, so only the newest
+    ``long + 1`` bars of a ticker are shuffled.
+    """
+    sig = signals(newest_bars(bars, cfg.long + 1), cfg, hot_rows=None)
     return sig.where(F.col("seq_last")).select(
         "ticker", "bar_ts", F.col("close").alias("price"), "action"
     )
@@ -73,7 +75,6 @@ def watchlist_scan(
     cfg: SignalConfig = SignalConfig(),
     as_of: dt.datetime = SCAN_AS_OF,
     period_days: int | None = DEFAULT_LOOKBACK_DAYS,
-    hot_rows: int = DEFAULT_HOT_ROWS,
 ) -> DataFrame:
     """Name, latest price and crossover action of every watched ticker with recent bars.
 
@@ -83,7 +84,7 @@ def watchlist_scan(
     """
     watched = broadcast_if_small(watched_tickers(watchlist))
     raw = in_lookback(bars, as_of, period_days).join(watched, "ticker", "left_semi")
-    decisions = latest_decisions(raw, cfg, hot_rows)
+    decisions = latest_decisions(raw, cfg)
     return company_names(decisions, instruments).select(
         "ticker", "company_name", "bar_ts", "price", "action"
     )
@@ -114,10 +115,12 @@ def trade_alerts(scan: DataFrame) -> DataFrame:
     )
 
 
-def status_line(as_of_clock: str, ticker, company_name, price) -> F.Column:
+def status_line(clock, ticker, company_name, price) -> F.Column:
     """``[HH:mm:ss] TICKER [Name]: €12.34 | Strategy: HOLD``."""
     return F.concat(
-        F.lit(f"[{as_of_clock}] "),
+        F.lit("["),
+        clock,
+        F.lit("] "),
         ticker,
         F.lit(" ["),
         company_name,
@@ -132,7 +135,7 @@ def hold_status(scan: DataFrame, as_of: dt.datetime = SCAN_AS_OF) -> DataFrame:
     clock = as_of.astimezone(dt.timezone.utc).strftime("%H:%M:%S")
     return scan.where(F.col("action") == HOLD).select(
         "ticker",
-        status_line(clock, F.col("ticker"), F.col("company_name"), F.col("price")).alias("status"),
+        status_line(F.lit(clock), F.col("ticker"), F.col("company_name"), F.col("price")).alias("status"),
     )
 
 
@@ -160,15 +163,8 @@ def history_bounds(bars: DataFrame, long: int = SignalConfig().long) -> DataFram
 
 
 def latest_price(bars: DataFrame) -> DataFrame:
-    """Close of each ticker's last bar, NULL when that close is unusable.
-
-    A max over (bar_ts, close) is a partial aggregate, so a huge ticker does not
-    gather in one task.
-    """
-    last = reduce_bars(bars).groupBy("ticker").agg(
-        F.max(F.struct("bar_ts", "close")).alias("_l")
-    )
-    return last.select("ticker", F.col("_l.bar_ts").alias("bar_ts"), F.col("_l.close").alias("price"))
+    """Close of each ticker's last bar, NULL when that close is unusable."""
+    return latest_close(bars).withColumnRenamed("close", "price")
 
 
 def action_counts(sig: DataFrame) -> DataFrame:
@@ -240,7 +236,11 @@ def action_history(
     """Every BUY and SELL over the whole history, numbered per ticker in time order."""
     acts = signals(bars, cfg, hot_rows=hot_rows).where(F.col("action").isin(BUY, SELL))
     acts = acts.select("ticker", "bar_ts", "action", F.col("close").alias("price"))
-    numbered = ordered_windows(acts, lambda df, w: df, lookback=0, hot_rows=hot_rows, sizing=bars)
+    sizing = bars
+    if has_hot_key(bars, hot_rows=hot_rows):
+        # The few actions are written once, so that numbering them doesn't repeat the signals.
+        sizing = acts = acts.checkpoint()
+    numbered = ordered_windows(acts, lambda df, w: df, lookback=0, hot_rows=hot_rows, sizing=sizing)
     named = company_names(numbered, instruments)
     return named.select(
         "ticker",
