@@ -22,11 +22,17 @@ def test_scan_pushes_the_lookback_and_prunes_columns(spark):
 
 
 def test_signal_path_has_one_exchange_and_one_sort(spark):
-    plan = scan.latest_signal_job(spark, root())._jdf.queryExecution().executedPlan().toString()
+    plan = scan.crossover_actions_job(spark, root())._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Exchange hashpartitioning") == 1
     assert plan.count("Sort [") == 1
 
 
+def test_latest_signal_cuts_old_bars_before_its_only_exchange(spark):
+    plan = scan.latest_signal_job(spark, root())._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 1
+    assert "WindowGroupLimit" in plan[plan.index("Exchange hashpartitioning") :]
+
+
 def test_batch_plans_run_no_python(spark):
     for job in (scan.window_sweep_job, scan.signal_replay_job, reports.chart_series_job,
                 reports.agenda_report_job, reports.bar_quality_report_job, reports.news_digest_job):

@@ -78,6 +78,15 @@ def in_lookback(bars: DataFrame, as_of: dt.datetime, period_days: int | None) ->
     return bars.where(F.col("bar_ts").between(lower, upper))
 
 
+def in_last_months(bars: DataFrame, as_of: dt.datetime, months: int) -> DataFrame:
+    """Bars of the trailing calendar months up to ``as_of``, both ends included.
+
+    A day that the earlier month lacks becomes its last day.
+    """
+    upper = ts_literal(as_of)
+    return bars.where(F.col("bar_ts").between(upper - F.make_ym_interval(F.lit(0), F.lit(months)), upper))
+
+
 def price_history(
     bars: DataFrame, as_of: dt.datetime, period_days: int | None = 729
 ) -> DataFrame:
@@ -112,6 +121,7 @@ def latest_close(bars: DataFrame) -> DataFrame:
 __all__ = [
     "BAR_COLUMNS",
     "finite_or_null",
+    "in_last_months",
     "in_lookback",
     "known_at",
     "latest_close",

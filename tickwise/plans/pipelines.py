@@ -20,7 +20,7 @@ from tickwise.operators import statements as st
 from tickwise.operators import watchlists as wl
 from tickwise.operators.bars import reduce_bars
 from tickwise.operators.joins import watched_tickers
-from tickwise.plans import scan
+from tickwise.plans import bar_tables, reports, scan
 from tickwise.sources.readers import Tables
 from tickwise.sources.sinks import (
     append_table,
@@ -74,6 +74,17 @@ def scan_watchlists(spark: SparkSession, root: str, out: str) -> None:
     append_table(scan.hold_status(saved, SCAN_AS_OF), o["status"])
 
 
+def write_bar_tables(spark: SparkSession, root: str, out: str) -> None:
+    """Daily bars, and the row statistics that describe the bars as they are now."""
+    bars, o = Tables(spark, root).bars, job_outputs(out)
+    write_table(bar_tables.daily_rollup(bars), o["daily_bars"])
+    write_table(bar_tables.ticker_stats(bars), o["ticker_stats"])
+
+
+def write_briefing(spark: SparkSession, root: str, out: str) -> None:
+    write_table(reports.watchlist_briefing_job(spark, root), job_outputs(out)["briefing"])
+
+
 def write_indicators(spark: SparkSession, root: str, out: str) -> None:
     t, o = Tables(spark, root), job_outputs(out)
     write_by_ticker(scan.indicator_table(t.bars, t.instruments), o["indicators"])

@@ -354,3 +354,24 @@ def dashboard_data_job(spark: SparkSession, root: str) -> DataFrame:
     series = chart_series(ind, markers)
     missing = wl.missing_tickers(t.watchlist, t.bars)
     return dashboard_data(directory, summary, series, missing)
+
+
+# ---------------------------------------------------------------- briefing
+
+
+def watchlist_briefing_job(spark: SparkSession, root: str) -> DataFrame:
+    """Name, price, action, next event and top headline of every watchlist entry."""
+    t = Tables(spark, root)
+    entries = t.watchlist.select("watchlist_id", "pos", "ticker")
+    names = wl.display_names(watched_tickers(t.watchlist), t.instruments, t.bars)
+    decisions = scan.watchlist_scan(t.bars, t.watchlist, t.instruments).select("ticker", "price", "action")
+    events = agenda_report_job(spark, root).where("seq = 1").select(
+        "ticker", F.col("event").alias("next_event"), F.col("display_date").alias("event_day"), "badge"
+    )
+    headlines = news_digest_job(spark, root).where("rank = 1").select("ticker", F.col("title").alias("headline"), "link")
+    for part in (names, decisions, events, headlines):
+        entries = entries.join(part, "ticker", "left")
+    return entries.select(
+        "watchlist_id", "pos", "ticker", "company_name", "price", "action",
+        "next_event", "event_day", "badge", "headline", "link",
+    )
