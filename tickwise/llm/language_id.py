@@ -20,7 +20,8 @@ from pyspark.sql import functions as F
 DIMENSIONS = 4096
 SAMPLE_PER_LANGUAGE = 1000
 CENTROIDS_PER_LANGUAGE = 6
-REJECT_BELOW = 0.6  # of the lowest cosine in the sample, among texts of similar length
+REJECT_BELOW = 0.5  # of the lowest cosine in the sample, among texts of similar length
+REJECT_FROM_BAND = 7  # shorter texts, of under 127 n-grams, say too little to be rejected
 UNDETERMINED = "und"
 
 _LENGTH_BANDS = 32
@@ -126,7 +127,7 @@ def fit_languages(
         found = _cluster(vectors, centroids_per_language)
         nearest, bands = (vectors @ found.T).max(axis=1), _band(counts)
         floors = np.zeros(_LENGTH_BANDS, dtype=np.float32)
-        for band in range(_LENGTH_BANDS):
+        for band in range(REJECT_FROM_BAND, _LENGTH_BANDS):
             alike = nearest[abs(bands - band) <= 1]
             floors[band] = REJECT_BELOW * alike.min() if len(alike) else 0
         lang = sample["lang"].iloc[0]
