@@ -16,6 +16,7 @@ from __future__ import annotations
 import numpy as np
 import pyarrow as pa
 import xxhash
+import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -38,14 +39,25 @@ def _unpack(data: bytes) -> np.ndarray:
     return np.frombuffer(data, dtype=np.uint8).reshape(8, -1).T.copy().view("<u8").ravel()
 
 
+def _folded(text: str) -> Column:
+    """The text in lower case, compressed, as whole texts are shuffled twice."""
+
+    @F.arrow_udf("binary")
+    def fold(texts: pa.Array) -> pa.Array:
+        compress = zstandard.ZstdCompressor(level=1).compress
+        return pa.array([compress((text.as_py() or b"").lower()) for text in texts.cast(pa.large_binary())], pa.binary())
+
+    return fold(text)
+
+
 class _Block:
     """The texts of a block as word numbers, and the keys of its words and pairs of neighbours."""
 
     def __init__(self, docs: pa.Table, buckets: int):
-        numbers = {_START: 0, _END: 1}
+        numbers, expand = {_START: 0, _END: 1}, zstandard.ZstdDecompressor().decompress
         self.texts = [
-            [numbers.setdefault(word, len(numbers)) for word in [*(text or b"").lower().split(), _END]]
-            for text in docs.column("text").cast(pa.large_binary()).to_pylist()
+            [numbers.setdefault(word, len(numbers)) for word in [*expand(text.as_py()).split(), _END]]
+            for text in docs.column("text")
         ]
         self.words = len(numbers)
         word = np.fromiter((n for text in self.texts for n in text), dtype=np.int64)
@@ -152,7 +164,7 @@ def score_texts(docs: DataFrame, learn_from: Column, id_col: str = "doc_id", tex
     rows = docs.select(
         F.pmod(F.xxhash64(id_col), F.lit(blocks)).cast("int").alias("block"),
         F.col(id_col).cast("long").alias("id"),
-        F.col(text_col).alias("text"),
+        _folded(text_col).alias("text"),
         F.coalesce(learn_from, F.lit(False)).cast("double").alias("learn"),
     )
     asked = rows.groupBy("block").applyInArrow(
