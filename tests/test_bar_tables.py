@@ -4,6 +4,7 @@ import datetime as dt
 import tempfile
 
 from frames import data_dir
+from tickwise.operators.events import earnings_reaction
 from tickwise.plans import bar_tables, pipelines, reports
 from tickwise.sources.readers import Tables
 from tickwise.sources.sinks import job_outputs
@@ -40,6 +41,23 @@ def test_year_range_counts_calendar_months(spark):
     assert row.first_close == 1.0
 
 
+def test_reaction_leaves_out_the_day_of_the_announcement(spark):
+    days = [bar(at(2024, 5, day), close) for day, close in ((1, 8.0), (2, 10.0), (3, 99.0), (4, None), (5, 15.0))]
+    told = [
+        ("A", 0, at(2024, 5, 3, 7), float("nan")),
+        ("A", 1, at(2024, 5, 3, 7), 2.5),  # the same instant again
+        ("A", 2, at(2024, 5, 1, 7), 1.0),  # no bar before
+        ("A", 3, at(2024, 5, 5), 1.0),  # no bar after
+        ("B", 0, at(2024, 5, 3), 1.0),
+    ]
+    earnings = spark.createDataFrame(told, "ticker string, pos long, event_ts timestamp, surprise_pct double")
+    got = earnings_reaction(earnings, spark.createDataFrame(days, BARS)).orderBy("pos").collect()
+    assert [(r.pos, r.before_close, r.after_close, r.move_pct, r.surprise_pct) for r in got] == [
+        (0, 10.0, 15.0, 50.0, None),
+        (1, 10.0, 15.0, 50.0, 2.5),
+    ]
+
+
 def test_daily_rollup_uses_the_exchange_day(spark):
     rows = [
         bar(at(2024, 1, 1, 22), 1.0, 5, "Europe/Paris"),  # still 1 January in Paris

@@ -18,6 +18,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickwise.functions.times import local_date, parse_iso_utc, ts_literal, utc_midnight
+from tickwise.operators.bars import reduce_bars
+from tickwise.operators.joins import broadcast_if_small
 
 # Calendar keys the agenda uses, in priority order (their key_rank is 1 to 6).
 KNOWN_KEYS = (
@@ -317,6 +319,46 @@ def order_events(watchlist: DataFrame, agenda: DataFrame) -> DataFrame:
     )
 
 
+def earnings_reaction(earnings: DataFrame, bars: DataFrame) -> DataFrame:
+    """Change of the close across each announcement that has a usable bar on both sides.
+
+    Daily bars are stamped when their day starts, so the bar before is the last
+    one at least 24 hours older than the announcement, and the bar after the
+    first one later than it.
+
+    A ticker's announcements cut its history into stretches.  Only the first and
+    last bar of a stretch matter, so bars shrink to those by a partial aggregate
+    and never meet the announcements one by one.
+    """
+    limit = F.col("event_ts") - F.expr("INTERVAL 24 HOURS")
+    cuts = earnings.select("ticker", F.explode(F.array("event_ts", limit)).alias("cut"))
+    cuts = cuts.groupBy("ticker").agg(F.collect_set("cut").alias("cuts"))
+    usable = reduce_bars(bars).where("close is not null").select("ticker", "bar_ts", "close")
+    stretch = F.size(F.filter("cuts", lambda cut: cut < F.col("bar_ts")))
+    ends = (
+        usable.join(broadcast_if_small(cuts), "ticker")
+        .groupBy("ticker", stretch.alias("stretch"))
+        .agg(F.min(F.struct("bar_ts", "close")).alias("first"), F.max(F.struct("bar_ts", "close")).alias("last"))
+        .groupBy("ticker")
+        .agg(F.collect_list("first").alias("firsts"), F.collect_list("last").alias("lasts"))
+    )
+    before = F.array_max(F.filter("lasts", lambda bar: bar["bar_ts"] <= limit))
+    after = F.array_min(F.filter("firsts", lambda bar: bar["bar_ts"] > F.col("event_ts")))
+    placed = earnings.join(ends, "ticker").select("*", before.alias("before"), after.alias("after"))
+    start, end = F.col("before.close"), F.col("after.close")
+    return placed.where("before is not null and after is not null").select(
+        "ticker",
+        "pos",
+        "event_ts",
+        F.col("before.bar_ts").alias("before_ts"),
+        start.alias("before_close"),
+        F.col("after.bar_ts").alias("after_ts"),
+        end.alias("after_close"),
+        (100 * (end - start) / F.when(start != 0, start)).alias("move_pct"),
+        F.when(~F.isnan("surprise_pct"), F.col("surprise_pct")).alias("surprise_pct"),
+    )
+
+
 def earnings_clean(earnings: DataFrame, as_of: dt.datetime) -> DataFrame:
     """Earnings rows with local dates, usable estimates and repeated instants counted.
 

@@ -160,6 +160,12 @@ def order_events_job(spark: SparkSession, root: str) -> DataFrame:
     return ev.order_events(Tables(spark, root).watchlist, _agenda(spark, root))
 
 
+def earnings_reaction_job(spark: SparkSession, root: str) -> DataFrame:
+    """How far each share moved across its past earnings announcements."""
+    t = Tables(spark, root)
+    return ev.earnings_reaction(t.earnings_dates, t.bars)
+
+
 def earnings_ingest_job(spark: SparkSession, root: str) -> DataFrame:
     return ev.earnings_clean(Tables(spark, root).earnings_dates, AGENDA_AS_OF)
 

@@ -374,6 +374,16 @@ FROM sig WHERE regime_change IN (1, -1)
 UNION ALL
 SELECT ticker, 'earnings', bar_ts, price, true FROM m WHERE bar_ts BETWEEN {SCAN_FROM} AND {SCAN_AS_OF}"""
 
+EARNINGS_REACTION = f"""WITH {_reduced("bars")},
+usable AS (SELECT ticker, bar_ts, close FROM reduced WHERE isfinite(close))
+SELECT e.ticker, e.pos, e.event_ts, b.bar_ts AS before_ts, b.close AS before_close,
+  a.bar_ts AS after_ts, a.close AS after_close,
+  100 * (a.close - b.close) / nullif(b.close, 0) AS move_pct,
+  CASE WHEN NOT isnan(e.surprise_pct) THEN e.surprise_pct END AS surprise_pct
+FROM earnings_dates AS e
+ASOF JOIN usable AS b ON e.ticker = b.ticker AND e.event_ts - INTERVAL 24 HOUR >= b.bar_ts
+ASOF JOIN usable AS a ON e.ticker = a.ticker AND e.event_ts < a.bar_ts"""
+
 REFERENCE_SQL = {
     "statement_dates": STATEMENT_DATES,
     "union_statements": UNION_STATEMENTS,
@@ -397,6 +407,7 @@ REFERENCE_SQL = {
     "agenda_year": AGENDA_YEAR,
     "order_events": ORDER_EVENTS,
     "earnings_ingest": EARNINGS_INGEST,
+    "earnings_reaction": EARNINGS_REACTION,
     "top_news": TOP_NEWS,
     "news_digest": NEWS_DIGEST,
     "news_ingest": NEWS_INGEST,
