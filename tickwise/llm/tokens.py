@@ -18,7 +18,6 @@ import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 _KNOWN_PIECES = 250_000  # in each of two generations per Python worker, some 120 MB together
-_TAIL = ".,;:!?"  # always a token apart from letters before it
 _TEXT_AT_ONCE = 8 << 20  # bytes
 # White space whose pieces depend on what follows: such texts are encoded whole.
 _UNUSUAL_SPACE = (
@@ -40,8 +39,19 @@ def small_batches(batches: Iterator[pa.RecordBatch], text_col: str) -> Iterator[
         yield from (batch.slice(a, b - a) for a, b in zip(bounds, bounds[1:]) if b > a)
 
 
+def _take(ids: np.ndarray, begins: np.ndarray, sizes: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+    """The stretches of ``ids`` with the wanted numbers, in a row."""
+    count = sizes[wanted]
+    ends = np.cumsum(count)
+    return ids[np.arange(ends[-1] if len(ends) else 0) + np.repeat(begins[wanted] - ends + count, count)]
+
+
+def _packed(ids: list[int]) -> bytes:
+    return struct.pack(f"<{len(ids)}I", *ids)
+
+
 class TextEncoder:
-    """Encodes Arrow columns of texts with one tokenizer file.
+    """Encodes Arrow columns of texts with the file of one byte-level tokenizer.
 
     ``keeps_space`` tells whether white space is part of the tokens.  If so, a
     piece carries the one space or line break in front of it; else pieces are
@@ -58,36 +68,53 @@ class TextEncoder:
         self.ignores_case = upper == lower
         self._known: dict[str, bytes] = {}
         self._older: dict[str, bytes] = {}
-        self._tails: dict[str, bytes] = {"": b""}
+        self._tails: dict[str, bytes] = {}
 
     def _library(self, texts: list[str]) -> list[bytes]:
         """Ids of each text as little-endian unsigned 32-bit integers."""
-        encoded = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [struct.pack(f"<{len(ids)}I", *ids) for ids in (x.ids for x in encoded)]
-
-    def _pieces(self, pieces: list[str]) -> list[bytes]:
-        """Ids of each piece; words are looked up without the punctuation and, if it makes no difference, case."""
-        words, tails = [], []
-        for piece in pieces:
-            word = piece.rstrip(_TAIL)
-            if word == piece or not word[-1:].isalpha():
-                word, tail = piece, ""
+        return [_packed(x.ids) for x in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def _new_words(self, words: list[str]) -> Iterator[tuple[str, bytes]]:
+        """Words with their ids; ASCII letters go straight to the model, as no earlier step changes them."""
+        tokenize, front = self._tokenizer.model.tokenize, "\u0120" if self.keeps_space else ""  # how models write a space
+        others = []
+        for word in words:
+            if word.isascii() and word.isalpha():
+                yield word, _packed([token.id for token in tokenize(front + word)])
             else:
-                tail = piece[len(word) :]
-            words.append(word.lower() if self.ignores_case and word.isascii() else word)
-            tails.append(tail)
-        for known, texts, space in ((self._words(words), words, self.keeps_space), (self._tails, tails, False)):
-            new = list({text for text in texts if text not in known})
-            known.update(zip(new, self._library([" " + x if space and x[:1] not in ("", "\n") else x for x in new])))
-        return [self._known[word] + self._tails[tail] for word, tail in zip(words, tails)]
+                others.append(word)
+        space = " " if self.keeps_space else ""
+        yield from zip(others, self._library([space + x if x[:1] not in ("", "\n") else x for x in others]))
+
+    def _pieces(self, pieces: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of all pieces in a row, and their number for each piece.
+
+        Words are looked up without case, if it makes no difference, and without
+        the punctuation after them, which is always a token apart.
+        """
+        tails = pc.struct_field(pc.extract_regex(pieces, r"\pL(?P<tail>[.,;:!?]+)$"), "tail")
+        words = pc.if_else(pc.is_valid(tails), pc.utf8_rtrim(pieces, characters=".,;:!?"), pieces)
+        tails = pc.fill_null(tails, "")
+        if self.ignores_case:
+            words = pc.if_else(pc.string_is_ascii(words), pc.ascii_lower(words), words)
+        words, tails = words.dictionary_encode(), tails.dictionary_encode()
+        wanted, ends = (x.dictionary.to_numpy(zero_copy_only=False).tolist() for x in (words, tails))
+        known = self._words(wanted)
+        known.update(self._new_words([word for word in wanted if word not in known]))
+        new = [tail for tail in ends if tail not in self._tails]
+        self._tails.update(zip(new, self._library(new)))
+        found = [*map(known.__getitem__, wanted), *map(self._tails.__getitem__, ends)]
+        sizes = np.fromiter(map(len, found), dtype=np.int64, count=len(found)) // 4
+        both = np.stack([words.indices.to_numpy(), tails.indices.to_numpy() + len(wanted)], axis=1)
+        ids = _take(np.frombuffer(b"".join(found), dtype="<u4"), np.cumsum(sizes) - sizes, sizes, both.ravel())
+        return ids, sizes[both].sum(axis=1)
 
     def _words(self, wanted: list[str]) -> dict[str, bytes]:
         """Known words, after dropping those not asked for lately if there are too many."""
         if len(self._known) > _KNOWN_PIECES:
             self._known, self._older = {}, self._known
-        for word in wanted:
-            if word in self._older and word not in self._known:
-                self._known[word] = self._older[word]
+        for word in self._older.keys() & set(wanted) - self._known.keys():
+            self._known[word] = self._older[word]
         return self._known
 
     def encode(self, texts: pa.Array) -> list[np.ndarray]:
@@ -102,9 +129,8 @@ class TextEncoder:
         else:
             words = pc.ascii_split_whitespace(texts)
         pieces = words.flatten().dictionary_encode()
-        known = self._pieces(pieces.dictionary.to_pylist())
-        sizes = np.fromiter(map(len, known), dtype=np.int64, count=len(known)) // 4
-        ids, begins = np.frombuffer(b"".join(known), dtype="<u4"), np.cumsum(sizes) - sizes
+        ids, sizes = self._pieces(pieces.dictionary)
+        begins = np.cumsum(sizes) - sizes
         piece = pieces.indices.to_numpy()
         bounds = words.offsets.to_numpy()
         bounds = bounds - bounds[0]
@@ -113,11 +139,8 @@ class TextEncoder:
             if whole[row]:
                 encoded.append(np.frombuffer(self._library([texts[row].as_py()[1:]])[0], dtype="<u4"))
                 continue
-            own = piece[low:high]
-            count = sizes[own]
-            ends = np.cumsum(count)
-            place = np.arange(ends[-1] if len(ends) else 0) + np.repeat(begins[own] - ends + count, count)
-            encoded.append(ids[place][1 if self.keeps_space else 0 :])  # without the line break put in front
+            own = _take(ids, begins, sizes, piece[low:high])
+            encoded.append(own[1 if self.keeps_space else 0 :])  # without the line break put in front
         return encoded
 
 
