@@ -9,37 +9,44 @@ turns negative the model has begun to memorise, and the step goes the other way
 
 from __future__ import annotations
 
+import zlib
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-FEATURES = 1 << 18
+FEATURES = 1 << 20
 SAMPLE_TOXIC = 4000
 SAMPLE_UNLABELLED = 12000
-_GRAM = 5
-_SPREAD = np.uint64(0x9E3779B97F4A7C15)
-_LETTERS = bytes(b + 32 if 65 <= b <= 90 else b if b >= 128 or 97 <= b <= 122 else 32 for b in range(256))
+_GRAMS = (2, 3, 5)  # characters: two or three make a word in Chinese, five the core of one in Latin script
+_SPREAD, _SHIFT = np.uint32(0x9E3779B1), np.uint32(12)
+# ASCII letters stay, all other ASCII characters become spaces; other bytes stay.
+_LETTERS = bytes(b if b >= 128 or chr(b).isalpha() else 32 for b in range(256))
 _PART = 1 << 20
 
 
 def text_features(text: str | None) -> np.ndarray:
-    """Hashed starts of words (up to five bytes) that occur anywhere in the whole text."""
-    words = b" ".join((text or "").encode("utf-8", "surrogatepass").translate(_LETTERS).split())
-    data, found = b" " + words + b" " * 8, np.zeros(0, dtype=np.int64)
-    for at in range(0, len(words), _PART):
-        part = np.frombuffer(data[at : at + _PART + 8], dtype=np.uint8)
-        begins = np.flatnonzero(part[: min(_PART, len(words) - at)] == 32)
-        code = np.zeros(len(begins), dtype=np.uint64)
-        inside = np.ones(len(begins), dtype=bool)
-        for letter in range(1, _GRAM + 1):
-            value = part[begins + letter]
-            inside &= value != 32
-            code = (code << np.uint64(8)) | np.where(inside, value, 0).astype(np.uint64)
-        found = np.union1d(found, ((code * _SPREAD) >> np.uint64(46)).astype(np.int64))
-    return found
+    """Hashed whole words, and hashed character sequences from every position of the whole text."""
+    words = (text or "").lower().encode("utf-8", "surrogatepass").translate(_LETTERS).split()
+    if not words:
+        return np.zeros(0, dtype=np.int32)
+    data = f" {b' '.join(words).decode('utf-8', 'surrogatepass')} "
+    found = np.array([zlib.crc32(word) % FEATURES for word in set(words)], dtype=np.uint32)
+    for at in range(0, len(data), _PART):
+        part = data[at : at + _PART + max(_GRAMS) - 1].encode("utf-32-le", "surrogatepass")
+        code = letters = np.frombuffer(part, dtype=np.uint32)
+        hashes = [found]
+        for length in range(2, min(max(_GRAMS), len(letters)) + 1):
+            code = code[:-1] * _SPREAD + letters[length - 1 :]
+            if length in _GRAMS:
+                hashes.append((code * _SPREAD) >> _SHIFT)
+        found = np.sort(np.concatenate(hashes))
+        found = found[np.append(True, found[1:] != found[:-1])]
+    return found.astype(np.int32)
 
 
 @dataclass(frozen=True)
@@ -57,24 +64,21 @@ class ToxicityModel:
         return (1 / (1 + np.exp(-np.clip(margins, -500, 500)))).tolist()
 
 
-def _fit(toxic: list[np.ndarray], unlabelled: list[np.ndarray], prior: float, rounds: int = 800, rate: float = 0.05) -> ToxicityModel:
+def _fit(
+    features: np.ndarray,
+    scale: np.ndarray,
+    toxic: list[np.ndarray],
+    unlabelled: list[np.ndarray],
+    prior: float,
+    rounds: int = 800,
+    rate: float = 0.05,
+) -> ToxicityModel:
     """Minimise the class-prior-corrected risk of a linear model by gradient steps (Adam).
 
-    Features enter scaled by how much more often toxic texts hold them than
-    unlabelled ones; those that differ by less than a factor e are left out.
+    Texts are given as places in ``features``, which enter scaled by ``scale``.
     """
-    sizes = (len(toxic), max(1, len(unlabelled)))
-    shares = [
-        (np.bincount(np.concatenate(rows or [np.zeros(0, int)]), minlength=FEATURES) + 20 * size / sum(sizes)) / size
-        for rows, size in zip((toxic, unlabelled), sizes)
-    ]
-    ratio = np.log(shares[0]) - np.log(shares[1])
-    features = np.flatnonzero(np.abs(ratio) > 1)
-    scale, number = ratio[features], np.full(FEATURES, -1)
-    number[features] = np.arange(len(features))
-    rows = toxic + unlabelled
-    column, row = number[np.concatenate(rows)], np.repeat(np.arange(len(rows)), [len(r) for r in rows])
-    column, row = column[column >= 0], row[column >= 0]
+    sizes, rows = (len(toxic), max(1, len(unlabelled))), toxic + unlabelled
+    column, row = np.concatenate(rows).astype(int), np.repeat(np.arange(len(rows)), [len(r) for r in rows])
 
     known = np.arange(len(rows)) < len(toxic)
     weights, start = np.zeros(len(features)), float(np.log(prior / (1 - prior)))
@@ -126,12 +130,40 @@ def fit_toxicity(
         picked("unlabelled", sample_unlabelled / total).alias("as_unlabelled"),
     ).where("as_toxic or as_unlabelled")
 
-    @F.arrow_udf("array<long>")
+    @F.arrow_udf("array<int>")
     def features(texts: pa.Array) -> pa.Array:
-        return pa.array([text_features(text.as_py()) for text in texts], type=pa.list_(pa.int64()))
+        return pa.array([text_features(text.as_py()) for text in texts], type=pa.list_(pa.int32()))
+
+    sample = chosen.select("as_toxic", "as_unlabelled", features("text").alias("features")).persist(StorageLevel.DISK_ONLY)
+    try:
+        telling = _telling_features(sample)
+        used = telling["feature"].to_numpy(dtype=np.int32)
+
+        @F.arrow_udf("array<int>")
+        def places(found: pa.Array) -> pa.Array:
+            number = np.full(FEATURES, -1, dtype=np.int32)
+            number[used] = np.arange(len(used))
+            rows = [number[row.values.to_numpy()] for row in found]
+            return pa.array([row[row >= 0] for row in rows], type=pa.list_(pa.int32()))
+
+        texts = sample.select("as_toxic", "as_unlabelled", places("features").alias("places")).toPandas()
+    finally:
+        sample.unpersist()
+    toxic_texts, unlabelled = (list(texts["places"][texts[kind]]) for kind in ("as_toxic", "as_unlabelled"))
+    return _fit(used, telling["ratio"].to_numpy(), toxic_texts, unlabelled, prior)
 
-    sample = chosen.select("as_toxic", "as_unlabelled", features("text").alias("features")).toPandas()
-    return _fit(list(sample["features"][sample["as_toxic"]]), list(sample["features"][sample["as_unlabelled"]]), prior)
+
+def _telling_features(sample: DataFrame) -> pd.DataFrame:
+    """Features with the logarithm of how much more often toxic texts hold them than unlabelled ones.
+
+    Those that differ by less than a factor e are left out.
+    """
+    kinds = ("as_toxic", "as_unlabelled")
+    sizes = [max(1, size) for size in sample.agg(*map(F.count_if, map(F.col, kinds))).first()]
+    held = sample.select(*kinds, F.explode("features").alias("feature")).groupBy("feature")
+    toxic, unlabelled = (F.log((F.col(kind) + 20 * size / sum(sizes)) / size) for kind, size in zip(kinds, sizes))
+    counts = held.agg(*[F.count_if(F.col(kind)).alias(kind) for kind in kinds])
+    return counts.select("feature", (toxic - unlabelled).alias("ratio")).where("abs(ratio) > 1").orderBy("feature").toPandas()
 
 
 def toxicity_score(model: ToxicityModel, text: Column | str) -> Column:
