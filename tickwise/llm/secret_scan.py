@@ -25,10 +25,10 @@ from pyspark.sql import functions as F
 class Rule:
     """A kind of secret.
 
-    ``pattern`` must end in a run of one character class or in a fixed text, so
-    that a match, once accepted, ends where acceptance ends.  ``min_length``
-    counts the whole match, ``min_value`` the run at its end; a match below
-    either still uses up its text.
+    ``pattern`` must end in a run of one character class, in a fixed text or in
+    a part of which every beginning matches too, so that a match, once accepted,
+    ends where acceptance ends.  ``min_length`` counts the whole match,
+    ``min_value`` the run at its end; a match below either still uses up its text.
     """
 
     kind: str
@@ -48,7 +48,13 @@ RULES = (
     Rule("hex", r"[0-9a-f]{24,}"),
     Rule("github", r"gh[opsur]_[A-Za-z0-9]+", min_length=40),
     Rule("slack", r"xox[abprs]-[A-Za-z0-9-]+", min_length=24),
-    Rule("private_key", r"-----BEGIN [A-Z ]*PRIVATE KEY-----"),
+    # With the key itself: base64 in lines, which may be indented or joined by a
+    # written-out "\n", after the headers of an encrypted key.
+    Rule(
+        "private_key",
+        r"-----BEGIN [A-Z ]*PRIVATE KEY-----"
+        r"([A-Za-z0-9+/=\\\x0D]|\x0A[\x20\x09]*|(Proc|DEK)-[A-Za-z0-9:,\x20-]*)*",
+    ),
 )
 BASE_KINDS = ("assign", "access", "hex")
 
