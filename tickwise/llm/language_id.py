@@ -4,11 +4,12 @@ Each text becomes a unit vector of hashed three-byte sequences, weighted by how
 rare they are.  A language is described by several centroids, the clusters of a
 sample of its texts; a new text takes the language of the centroid with the
 largest cosine, and is rejected when it lies much farther from it than that
-language's own texts of similar length.
+language's own texts do, cut to the same length.
 """
 
 from __future__ import annotations
 
+import zlib
 from dataclasses import dataclass
 
 import numpy as np
@@ -20,20 +21,29 @@ from pyspark.sql import functions as F
 DIMENSIONS = 4096
 SAMPLE_PER_LANGUAGE = 1000
 CENTROIDS_PER_LANGUAGE = 6
-REJECT_BELOW = 0.5  # of the lowest cosine in the sample, among texts of similar length
-REJECT_FROM_BAND = 7  # shorter texts, of under 127 n-grams, say too little to be rejected
+REJECT_BELOW = 0.5  # of a low cosine of the language's own texts at that length
+LOW_QUANTILE = 0.05
 UNDETERMINED = "und"
 
 _LENGTH_BANDS = 32
 _ROWS_AT_ONCE = 256
+_PIECES = 4  # of each text and length, to learn how far texts of that length lie from their language
+_LEAST_PIECES = 20
 # ASCII letters stay, all other ASCII characters become spaces; other bytes stay.
 _LETTERS = bytes(b if b >= 128 or chr(b).isalpha() else 32 for b in range(256))
 _RESULT = pa.struct([("lang_pred", pa.string()), ("score", pa.float64()), ("rejected", pa.bool_())])
 
 
-def _counts(text: str | None) -> np.ndarray:
-    """How often each hashed three-byte sequence occurs in the whole text."""
-    words = b" ".join((text or "").lower().encode("utf-8", "surrogatepass").translate(_LETTERS).split())
+def _words(text: str | None) -> bytes:
+    return b" ".join((text or "").lower().encode("utf-8", "surrogatepass").translate(_LETTERS).split())
+
+
+def _has_letter(text: str | None) -> bool:
+    return bool(text) and any(map(str.isalpha, text))
+
+
+def _counts(words: bytes) -> np.ndarray:
+    """How often each hashed three-byte sequence occurs in the words of a text."""
     data = np.frombuffer(b" " + words + b" ", dtype=np.uint8).astype(np.uint32)
     codes = (data[:-2] << 16) | (data[1:-1] << 8) | data[2:]
     return np.bincount((codes * np.uint32(2654435761)) >> np.uint32(20), minlength=DIMENSIONS)
@@ -62,6 +72,35 @@ def _cluster(vectors: np.ndarray, k: int) -> np.ndarray:
     return centroids
 
 
+def _pieces(texts: list[bytes], length: int) -> list[bytes]:
+    """Pieces of ``length`` n-grams, from word starts spread over each text that is long enough."""
+    found = []
+    for words in texts:
+        room = len(words) - length
+        starts = {words.rfind(b" ", 0, room * i // _PIECES + 1) + 1 for i in range(_PIECES)} if room >= 0 else ()
+        found += [words[at : at + length] for at in sorted(starts)]
+    return found
+
+
+def _floors(held_out: list[bytes], weights: np.ndarray, centroids: np.ndarray) -> np.ndarray:
+    """Lowest accepted cosine by length band, from texts that the centroids have not seen.
+
+    Bands that fewer than a tenth of these texts reach take the floor of the band before;
+    all are unknown (NaN) if there are too few texts for any.
+    """
+    floors, last = np.full(_LENGTH_BANDS, np.nan, dtype=np.float32), np.nan
+    for band in range(1, _LENGTH_BANDS):
+        pieces = _pieces(held_out, 2**band - 1)
+        if len(pieces) >= max(_LEAST_PIECES, _PIECES * len(held_out) / 10):
+            nearest = [
+                (_unit(np.array([_counts(piece) for piece in pieces[at : at + _ROWS_AT_ONCE]]), weights) @ centroids.T).max(axis=1)
+                for at in range(0, len(pieces), _ROWS_AT_ONCE)
+            ]
+            last = REJECT_BELOW * np.quantile(np.concatenate(nearest), LOW_QUANTILE)
+        floors[band] = last
+    return floors
+
+
 @dataclass(frozen=True)
 class LanguageModel:
     """Everything a prediction needs: a few hundred kilobytes per language at most."""
@@ -73,10 +112,10 @@ class LanguageModel:
 
     def predict(self, texts: list[str | None]) -> list[dict]:
         found = [{"lang_pred": UNDETERMINED, "score": 0.0, "rejected": True} for _ in texts]
-        known = [i for i, text in enumerate(texts) if text and any(map(str.isalpha, text))]
+        known = [i for i, text in enumerate(texts) if _has_letter(text)]
         for at in range(0, len(known) if self.languages else 0, _ROWS_AT_ONCE):
             rows = known[at : at + _ROWS_AT_ONCE]
-            counts = np.array([_counts(texts[i]) for i in rows])
+            counts = np.array([_counts(_words(texts[i])) for i in rows])
             cosines = _unit(counts, self.weights) @ self.centroids.T
             for i, best, band, row in zip(rows, cosines.argmax(axis=1), _band(counts), cosines):
                 score = float(min(1.0, max(0.0, row[best])))
@@ -112,7 +151,7 @@ def fit_languages(
         total = np.zeros(DIMENSIONS, dtype=np.int64)
         for batch in batches:
             for text in batch.column(0):
-                total += _counts(text.as_py()) > 0
+                total += _counts(_words(text.as_py())) > 0
         yield pa.RecordBatch.from_pydict({"gram": np.arange(DIMENSIONS), "texts": total})
 
     seen = rows.select("text").mapInArrow(containing, "gram long, texts long").groupBy("gram").agg(F.sum("texts")).collect()
@@ -122,14 +161,13 @@ def fit_languages(
     weights = np.log((1 + sum(sizes.values())) / (1 + containing_texts)).astype(np.float32) + np.float32(0.1)
 
     def centroids(sample: pd.DataFrame) -> pd.DataFrame:
-        counts = np.array([_counts(text) for text in sample["text"]])
-        vectors = _unit(counts, weights)
-        found = _cluster(vectors, centroids_per_language)
-        nearest, bands = (vectors @ found.T).max(axis=1), _band(counts)
-        floors = np.zeros(_LENGTH_BANDS, dtype=np.float32)
-        for band in range(REJECT_FROM_BAND, _LENGTH_BANDS):
-            alike = nearest[abs(bands - band) <= 1]
-            floors[band] = REJECT_BELOW * alike.min() if len(alike) else 0
+        texts = [_words(text) for text in sample["text"] if _has_letter(text)] or [b""]
+        aside = np.array([zlib.crc32(words) % 2 == 1 for words in texts])  # copies stay together
+        vectors = _unit(np.array([_counts(words) for words in texts]), weights)
+        found, floors = _cluster(vectors, centroids_per_language), np.full(_LENGTH_BANDS, np.nan, dtype=np.float32)
+        if aside.any() and not aside.all():
+            held_out = [words for words, out in zip(texts, aside) if out]
+            floors = _floors(held_out, weights, _cluster(vectors[~aside], centroids_per_language))
         lang = sample["lang"].iloc[0]
         return pd.DataFrame({"lang": lang, "centroid": [x.tobytes() for x in found], "floors": floors.tobytes()})
 
@@ -143,10 +181,14 @@ def fit_languages(
         .orderBy("lang", "centroid")
         .collect()
     )
+    floors = np.array([np.frombuffer(row["floors"], dtype=np.float32) for row in learned]).reshape(-1, _LENGTH_BANDS)
+    # A language with too few texts takes the lowest floor of the others.
+    lowest = np.where(np.isnan(floors), np.inf, floors).min(axis=0)
+    floors = np.where(np.isnan(floors), np.where(np.isinf(lowest), 0, lowest), floors)
     return LanguageModel(
         tuple(row["lang"] for row in learned),
         np.array([np.frombuffer(row["centroid"], dtype=np.float32) for row in learned]).reshape(-1, DIMENSIONS),
-        np.array([np.frombuffer(row["floors"], dtype=np.float32) for row in learned]).reshape(-1, _LENGTH_BANDS),
+        floors,
         weights,
     )
 
