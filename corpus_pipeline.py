@@ -21,7 +21,7 @@ from tickwise.session import checkpoint_dir
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Drop documents without a letter and those unlike any language of the corpus."""
+    """Drop documents without a letter and those unlike any language of the corpus, if it has language labels."""
     model = fit_languages(docs)
     return docs.where(~predict_language(model, "text")["rejected"])
 

@@ -17,3 +17,9 @@ def test_stages_drop_and_mask_what_they_should(spark, docs, rows, tmp_path):
     assert set(range(40)) - {4} <= set(found) | {4} and not {4, 100, 101, 200, 201, 202, 203} & set(found)
     assert found[8].text.endswith(" [secret]") and found[8].n_chars == len(found[8].text)
     assert {r.doc_id for r in corpus_pipeline.run(spark, str(tmp_path)).collect()} == set(found)
+
+
+def test_documents_without_language_labels_are_kept(spark, docs, tmp_path):
+    unlabelled = docs.withColumn("lang", F.lit(None).cast("string"))
+    kept = {r.doc_id for r in corpus_pipeline.keep_known_languages(spark, unlabelled, str(tmp_path)).collect()}
+    assert kept == {r.doc_id for r in docs.collect()} - {200, 201, 202, 203}

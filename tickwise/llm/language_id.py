@@ -111,9 +111,13 @@ class LanguageModel:
     weights: np.ndarray
 
     def predict(self, texts: list[str | None]) -> list[dict]:
-        found = [{"lang_pred": UNDETERMINED, "score": 0.0, "rejected": True} for _ in texts]
         known = [i for i, text in enumerate(texts) if _has_letter(text)]
-        for at in range(0, len(known) if self.languages else 0, _ROWS_AT_ONCE):
+        found = [{"lang_pred": UNDETERMINED, "score": 0.0, "rejected": True} for _ in texts]
+        if not self.languages:
+            for i in known:
+                found[i]["rejected"] = False
+            return found
+        for at in range(0, len(known), _ROWS_AT_ONCE):
             rows = known[at : at + _ROWS_AT_ONCE]
             counts = np.array([_counts(_words(texts[i])) for i in rows])
             cosines = _unit(counts, self.weights) @ self.centroids.T
@@ -197,6 +201,8 @@ def predict_language(model: LanguageModel, text: Column | str) -> Column:
     """Struct of ``lang_pred``, ``score`` (cosine, 0 to 1) and ``rejected``.
 
     A text that is null or has no letter is ``und`` with score 0, and rejected.
+    A model learnt without a labelled text knows no language to compare with:
+    all texts are ``und`` then, and only those without a letter are rejected.
     """
 
     @F.arrow_udf("lang_pred string, score double, rejected boolean")
