@@ -4,6 +4,7 @@ import os
 import tempfile
 
 from frames import data_dir, spark_rows
+from pyspark.sql import functions as F
 from tickwise.operators import quality as q
 from tickwise.operators.bars import reduce_bars
 from tickwise.plans import pipelines
@@ -32,6 +33,19 @@ def test_merge_feed_upsert_is_idempotent(spark):
     assert once == want and twice == want
 
 
+def test_bars_that_land_late_enter_the_merged_table(spark, tmp_path):
+    t, root, out = Tables(spark, data_dir("sf0.001")), str(tmp_path / "in"), str(tmp_path / "out")
+    t.bar_updates.limit(0).write.parquet(f"{root}/bar_updates.parquet")
+    half = F.crc32("ticker") % 2
+    late = t.bars.where(half == 1).withColumn("ingested_ts", F.lit("2000-01-01").cast("timestamp"))
+    for rows in (t.bars.limit(0), t.bars.where(half == 0), late):
+        rows.write.mode("append").parquet(f"{root}/bars.parquet")
+        merged = spark_rows(pipelines.merge_feed_into_bars(spark, root, out))
+        now = Tables(spark, root)
+        assert merged == spark_rows(q.merge_feed(reduce_bars(now.bars), q.feed_latest_revision(now.bar_updates)))
+    assert late.count() > 0
+
+
 def test_partitioned_outputs_and_appends(spark):
     root, out = data_dir("sf0.001"), tempfile.mkdtemp(prefix="out-")
     pipelines.write_indicators(spark, root, out)

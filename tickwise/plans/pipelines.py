@@ -8,7 +8,7 @@ same tables.
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickwise.config import AGENDA_AS_OF, DEFAULT_HORIZON_DAYS, SCAN_AS_OF
@@ -24,8 +24,9 @@ from tickwise.plans import bar_tables, reports, scan
 from tickwise.sources.readers import Tables
 from tickwise.sources.sinks import (
     append_table,
+    has_upserted,
     job_outputs,
-    table_exists,
+    read_upserted,
     upsert_table,
     write_by_ticker,
     write_table,
@@ -45,24 +46,34 @@ def merge_feed_into_bars(spark: SparkSession, root: str, out: str):
     The table holds the reduced history (source 'history') with feed rows in
     place of those with the same (ticker, bar_ts).  It is partitioned by the
     bar's UTC month.  The first merge writes the whole history; later ones take
-    from it the months in which bars were ingested since then, and from the feed
-    every month it reaches.  Re-applying the same input changes nothing.
+    from it the months whose bars differ from those at the last merge, whenever
+    they were ingested, and from the feed every month it reaches.  Re-applying
+    the same input changes nothing.
     """
     t, o = Tables(spark, root), job_outputs(out)
     path, month = o["merged_bars"], utc_month(F.col("bar_ts"))
     feed = q.feed_latest_revision(t.bar_updates)
     history = t.bars.withColumn(BAR_MONTH, month)
-    if table_exists(spark, o["merged_until"]):
-        seen = spark.read.parquet(o["merged_until"]).agg(F.max("ingested_ts")).first()[0]
-        changed = history.where(F.col("ingested_ts") > F.lit(seen)).select(BAR_MONTH)
+    contents = _month_contents(history)
+    if has_upserted(spark, o["merged_months"]):
+        same = read_upserted(spark, o["merged_months"])
+        changed = contents.join(same, contents.columns, "left_anti").select(BAR_MONTH)
         changed = changed.union(feed.select(month)).distinct()
         history = history.join(F.broadcast(changed), BAR_MONTH, "left_semi")
     rows = q.merge_feed(reduce_bars(history), feed).withColumn(BAR_MONTH, month)
     merged = upsert_table(spark, path, rows, ["ticker", "bar_ts"], partition_col=BAR_MONTH)
-    append_table(t.bars.agg(F.max("ingested_ts").alias("ingested_ts")), o["merged_until"])
+    upsert_table(spark, o["merged_months"], contents, [BAR_MONTH])
     return merged.drop(BAR_MONTH)
 
 
+def _month_contents(bars: DataFrame) -> DataFrame:
+    """Row count and checksum of each month's bars as they are now, whatever the order of their rows."""
+    row = F.xxhash64(*[value for c in sorted(bars.columns) for value in (F.col(c).isNull(), F.col(c))])
+    found = bars.where(F.col(BAR_MONTH).isNotNull()).groupBy(BAR_MONTH)
+    found = found.agg(F.count("*").alias("bars"), F.sum(row.cast("decimal(20,0)")).cast("string").alias("checksum"))
+    return bars.sparkSession.createDataFrame(found.collect(), found.schema)
+
+
 def scan_watchlists(spark: SparkSession, root: str, out: str) -> None:
     """Decisions table, skipped tickers, trade alerts (appended) and HOLD status lines (appended)."""
     t, o = Tables(spark, root), job_outputs(out)
