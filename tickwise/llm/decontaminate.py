@@ -7,7 +7,8 @@ position).  The matcher counts shared q-grams in overlapping bands of diagonals,
 keeps the bands that reach that number, and aligns only those, inside the band.
 
 Case and the kind of white space don't matter.  Edits and lengths count UTF-8
-bytes.  Passages shorter than ``Q`` bytes identify nothing and are left out.
+bytes.  q is ``Q``, or less for short passages, so that at least one q-gram is
+always shared.
 """
 
 from __future__ import annotations
@@ -31,9 +32,10 @@ _SPREAD, _BITS = np.uint64(0x9E3779B97F4A7C15), 22
 _FOLD = bytes(32 if 9 <= b <= 13 else b + 32 if 65 <= b <= 90 else b for b in range(256))
 
 
-def _grams(data: bytes) -> np.ndarray:
-    """Every q-gram of the data as one integer."""
-    return np.ndarray((max(0, len(data) - Q + 1),), dtype="<u8", buffer=data + bytes(Q), strides=(1,)).copy()
+def _grams(data: bytes, q: int) -> np.ndarray:
+    """Every q-gram of the data as one integer, for q up to 8."""
+    eight = np.ndarray((max(0, len(data) - q + 1),), dtype="<u8", buffer=data + bytes(8), strides=(1,))
+    return eight & np.uint64((1 << 8 * q) - 1)
 
 
 def _align(pattern: bytes, text: bytes, low: int, high: int, anywhere: bool) -> tuple[int, int]:
@@ -55,23 +57,17 @@ def _align(pattern: bytes, text: bytes, low: int, high: int, anywhere: bool) ->
     return int(costs[best]), min(len(text), max(0, int(lanes[best]) + len(pattern)))
 
 
-class PassageMatcher:
-    """q-gram index over a bounded block of passages."""
+class _GramIndex:
+    """Where the q-grams of some passages, given by number, occur in them."""
 
-    def __init__(self, passages: list[tuple[int, str]], edit_share: float = EDIT_SHARE):
-        folded = [(item, text.strip().encode("utf-8", "surrogatepass").translate(_FOLD)) for item, text in passages]
-        folded = [(item, text) for item, text in folded if len(text) >= Q]
-        self.items, self.texts = [item for item, _ in folded], [text for _, text in folded]
-        lengths = np.array([len(text) for text in self.texts], dtype=np.int64)
-        self.budget = (lengths * edit_share).astype(np.int64)
-        self.needed = np.maximum(1, lengths + 1 - Q * (self.budget + 1))
-        self.longest = int((lengths + self.budget).max(initial=0))
-        grams = np.concatenate([_grams(text) for text in self.texts] or [np.zeros(0, dtype="<u8")])
+    def __init__(self, q: int, passages: dict[int, bytes]):
+        self.q, found = q, [_grams(text, q) for text in passages.values()]
+        grams, sizes = np.concatenate(found), [len(x) for x in found]
         order = np.argsort(grams, kind="stable")
         self.grams, self.first = np.unique(grams[order], return_index=True)
         self.first = np.append(self.first, len(grams))
-        self.passage = np.repeat(np.arange(len(folded)), lengths - Q + 1)[order]
-        self.offset = np.concatenate([np.arange(len(t) - Q + 1) for t in self.texts] or [np.zeros(0, dtype=int)])[order]
+        self.passage = np.repeat(list(passages), sizes)[order]
+        self.offset = np.concatenate([np.arange(size) for size in sizes])[order]
         self.marks = np.zeros(1 << _BITS, dtype=bool)
         self.marks[self._mark(self.grams)] = True
 
@@ -79,18 +75,42 @@ class PassageMatcher:
     def _mark(grams: np.ndarray) -> np.ndarray:
         return (grams * _SPREAD) >> np.uint64(64 - _BITS)
 
-    def _bands(self, data: bytes) -> Iterator[tuple[int, int, int]]:
-        """(passage, lowest and highest diagonal) of the bands with enough shared q-grams."""
-        grams = _grams(data)
+    def shared(self, data: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Passage, place in it, and diagonal of each q-gram that the data shares with a passage."""
+        grams = _grams(data, self.q)
         at = np.flatnonzero(self.marks[self._mark(grams)])
-        if not len(at):
-            return
         slot = np.searchsorted(self.grams, grams[at]).clip(max=len(self.grams) - 1)
         same = self.grams[slot] == grams[at]
         at, slot = at[same], slot[same]
         found = self.first[slot + 1] - self.first[slot]
         entry = np.arange(found.sum()) + np.repeat(self.first[slot] - np.cumsum(found) + found, found)
-        passage, diagonal = self.passage[entry], np.repeat(at, found) - self.offset[entry]
+        return self.passage[entry], self.offset[entry], np.repeat(at, found) - self.offset[entry]
+
+
+class PassageMatcher:
+    """q-gram indexes over a bounded block of passages."""
+
+    def __init__(self, passages: list[tuple[int, str]], edit_share: float = EDIT_SHARE):
+        folded = [(item, text.strip().encode("utf-8", "surrogatepass").translate(_FOLD)) for item, text in passages]
+        folded = [(item, text) for item, text in folded if text]
+        self.items, self.texts = [item for item, _ in folded], [text for _, text in folded]
+        lengths = np.array([len(text) for text in self.texts], dtype=np.int64)
+        self.budget = (lengths * edit_share).astype(np.int64)
+        grams = np.clip(lengths // (self.budget + 1), 1, Q)  # the largest q that leaves a shared q-gram
+        self.needed = np.maximum(1, lengths + 1 - grams * (self.budget + 1))
+        self.longest = int((lengths + self.budget).max(initial=0))
+        self.indexes = [
+            _GramIndex(q, {int(i): self.texts[i] for i in np.flatnonzero(grams == q)}) for q in np.unique(grams).tolist()
+        ]
+
+    def _bands(self, data: bytes) -> Iterator[tuple[int, int, int]]:
+        """(passage, lowest and highest diagonal) of the bands with enough shared q-grams."""
+        for index in self.indexes:
+            passage, offset, diagonal = index.shared(data)
+            if len(passage):
+                yield from self._full_bands(passage, offset, diagonal)
+
+    def _full_bands(self, passage: np.ndarray, offset: np.ndarray, diagonal: np.ndarray) -> Iterator[tuple[int, int, int]]:
         reach = 2 * self.budget[passage] + 1
         for shift in (0, 1):  # any run of `reach` diagonals lies whole in a band of one of the two rows
             band = (diagonal + shift * reach) // (2 * reach)
@@ -100,7 +120,7 @@ class PassageMatcher:
                 continue
             # A q-gram of the passage counts once, however often the document repeats it there.
             likely = enough[group]
-            once = np.unique((group[likely] << 32) + self.offset[entry[likely]]) >> 32
+            once = np.unique((group[likely] << 32) + offset[likely]) >> 32
             counts = np.bincount(once, minlength=len(keys))
             for key in keys[counts >= self.needed[keys >> 24]].tolist():
                 number, band_number = key >> 24, (key & 0xFFFFFF) - (1 << 23)
