@@ -7,9 +7,11 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickwise.llm.ball_tree import largest_products
 from tickwise.llm.decontaminate import benchmark_matches
 from tickwise.llm.language_id import fit_languages, predict_language
 from tickwise.llm.language_model import score_texts
+from tickwise.llm.lexical_search import ranked_documents
 from tickwise.llm.packing import pack_documents
 from tickwise.llm.secret_scan import BASE_KINDS, secret_spans
 from tickwise.llm.sharding import shard_by_bytes
@@ -17,6 +19,7 @@ from tickwise.llm.simhash_dedup import near_duplicates
 from tickwise.llm.token_store import ids_crc32, read_tokens, write_tokens
 from tickwise.llm.toxicity import fit_toxicity, toxicity_score
 from tickwise.llm.vector_search import nearest_neighbours
+from tickwise.llm.whitening import whiten
 from tickwise.session import checkpoint_dir
 
 
@@ -104,3 +107,27 @@ def language_model_job(spark: SparkSession, root: str) -> DataFrame:
     docs, held_out = _table(spark, root, "documents"), _fold(7) == 2
     scored = score_texts(docs, learn_from=~held_out)
     return scored.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def _whole_numbers(spark: SparkSession, root: str, steps: int, offset: int = 0) -> DataFrame:
+    """The embeddings that hold finite numbers only, in whole steps of 1 / ``steps``."""
+    values = F.col("embedding").cast("array<double>")
+    finite = F.forall(values, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
+    whole = F.transform(values, lambda x: F.floor(x * steps) + offset)
+    return _table(spark, root, "embeddings").where(finite).select("vec_id", whole.alias("vector"))
+
+
+def largest_products_job(spark: SparkSession, root: str) -> DataFrame:
+    """The 5 largest inner products of every fiftieth embedding with all others, in whole numbers."""
+    return largest_products(_whole_numbers(spark, root, 256), "vec_id % 50 = 0", k=5)
+
+
+def whitening_job(spark: SparkSession, root: str) -> DataFrame:
+    """Every embedding along the 8 leading components, at unit variance."""
+    found = whiten(_whole_numbers(spark, root, 1024, 100_000), components=8)
+    return found.withColumn("deviation", F.expr("try_cast(deviation as long)"))  # null beyond 64 bits
+
+
+def lexical_search_job(spark: SparkSession, root: str) -> DataFrame:
+    """The 10 documents that match each benchmark item best by their words."""
+    return ranked_documents(_table(spark, root, "documents"), _table(spark, root, "benchmark"), k=10)
