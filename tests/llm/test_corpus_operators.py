@@ -7,6 +7,7 @@ import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import xxhash
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -17,7 +18,7 @@ from tickwise.llm.sharding import shard_by_bytes
 from tickwise.llm.simhash_dedup import drop_near_duplicates, fingerprint_links, near_duplicates
 from tickwise.llm.components import connected_components
 from tickwise.llm.token_store import ids_crc32, read_tokens, write_tokens
-from tickwise.llm.tokens import tokenizer_path
+from tickwise.llm.tokens import encoder, tokenizer_path
 from tickwise.llm.vector_search import nearest_neighbours
 
 
@@ -61,6 +62,16 @@ def test_packed_pieces_hold_every_id_once(docs, rows, no_docs):
     assert pack_documents(no_docs).count() == 0
 
 
+def test_ids_equal_the_library_for_odd_texts():
+    draw, parts = random.Random(7), "hello World İ İST .. , . !? 's don't é \u0307 12 4 🙂 中文 ड़ \ufb1f \ufb1f. ß Ω ; ΐ, ² \x1c".split(" ")
+    parts += ["<|endoftext|>", "<|ENDOFTEXT|>", "<|startoftext|>", " ", "  ", "\n", "\n\n", "\t", "\r\n", "\xa0", "\u2028"]
+    texts = ["".join(draw.choice(parts) + draw.choice(["", " "]) for _ in range(draw.randint(0, 12))) for _ in range(3000)]
+    for name in ("byte_bpe_50k.json", "word_bpe_49k.json"):
+        want = Tokenizer.from_file(tokenizer_path(name)).encode_batch(texts, add_special_tokens=False)
+        for text, ids, whole in zip(texts, encoder(tokenizer_path(name)).encode(pa.array(texts)), want):
+            assert ids.tolist() == whole.ids, text
+
+
 def test_token_files_round_trip(spark, docs, rows):
     path, want = tempfile.mkdtemp(prefix="tokens-") + "/t", library_ids("word_bpe_49k.json", rows, 2)
     write_tokens(docs, path)

@@ -8,6 +8,7 @@ batch, the library encodes those not seen before, and numpy lays out the ids.
 from __future__ import annotations
 
 import os
+import re
 import struct
 from collections.abc import Iterator
 from functools import lru_cache
@@ -23,6 +24,9 @@ _TEXT_AT_ONCE = 8 << 20  # bytes
 _UNUSUAL_SPACE = (
     r"[ \n]{2}| $|[\t\x0b\x0c\r\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]"
 )
+# Punctuation after a letter.  Some letters end in a combining mark once they are normalised, which belongs to the
+# punctuation: U+0130 in lower case, and several beyond U+052F.
+_TAIL = r"[^\PL\x{130}\x{530}-\x{10ffff}](?P<tail>[.,;:!?]+)$"
 
 
 def tokenizer_path(name: str, folder: str | None = None) -> str:
@@ -55,13 +59,15 @@ class TextEncoder:
 
     ``keeps_space`` tells whether white space is part of the tokens.  If so, a
     piece carries the one space or line break in front of it; else pieces are
-    plain words.  Special tokens' strings in a text are ordinary text.
+    plain words.  A text that holds the string of an added token, such as an end
+    mark, is encoded whole, so that the string gets the id of that token.
     """
 
     def __init__(self, path: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a worker per core
         self._tokenizer = Tokenizer.from_file(path)
-        self._tokenizer.encode_special_tokens = True
+        added = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
+        self._added = "|".join(map(re.escape, added))
         plain, spaced = self._library(["b", " b"])
         self.keeps_space = plain != spaced
         upper, lower = self._library(["QUEUE", "queue"])
@@ -92,7 +98,7 @@ class TextEncoder:
         Words are looked up without case, if it makes no difference, and without
         the punctuation after them, which is always a token apart.
         """
-        tails = pc.struct_field(pc.extract_regex(pieces, r"\pL(?P<tail>[.,;:!?]+)$"), "tail")
+        tails = pc.struct_field(pc.extract_regex(pieces, _TAIL), "tail")
         words = pc.if_else(pc.is_valid(tails), pc.utf8_rtrim(pieces, characters=".,;:!?"), pieces)
         tails = pc.fill_null(tails, "")
         if self.ignores_case:
@@ -120,14 +126,16 @@ class TextEncoder:
     def encode(self, texts: pa.Array) -> list[np.ndarray]:
         """Ids of each text as unsigned 32-bit integers; none for null and empty texts."""
         texts = pc.fill_null(texts.cast(pa.large_string()), "")
-        whole = np.zeros(len(texts), dtype=bool)
+        whole = pc.match_substring_regex(texts, self._added, ignore_case=True) if self._added else pc.is_null(texts)
         if self.keeps_space:
             texts = pc.binary_join_element_wise(pa.scalar("\n", pa.large_string()), texts, pa.scalar("", pa.large_string()))
-            whole = pc.match_substring_regex(texts, _UNUSUAL_SPACE).to_numpy(zero_copy_only=False)
-            usual = pc.if_else(pa.array(whole), pa.scalar("", pa.large_string()), texts)
+            whole = pc.or_(whole, pc.match_substring_regex(texts, _UNUSUAL_SPACE))
+        usual = pc.if_else(whole, pa.scalar("", pa.large_string()), texts)
+        if self.keeps_space:
             words = pc.split_pattern(pc.replace_substring(usual, "\n", " \n"), " ")
         else:
-            words = pc.ascii_split_whitespace(texts)
+            words = pc.ascii_split_whitespace(usual)
+        whole = whole.to_numpy(zero_copy_only=False)
         pieces = words.flatten().dictionary_encode()
         ids, sizes = self._pieces(pieces.dictionary)
         begins = np.cumsum(sizes) - sizes
@@ -137,7 +145,7 @@ class TextEncoder:
         encoded = []
         for row, (low, high) in enumerate(zip(bounds[:-1], bounds[1:])):
             if whole[row]:
-                encoded.append(np.frombuffer(self._library([texts[row].as_py()[1:]])[0], dtype="<u4"))
+                encoded.append(np.frombuffer(self._library([texts[row].as_py()[1 if self.keeps_space else 0 :]])[0], dtype="<u4"))
                 continue
             own = _take(ids, begins, sizes, piece[low:high])
             encoded.append(own[1 if self.keeps_space else 0 :])  # without the line break put in front
