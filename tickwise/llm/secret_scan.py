@@ -218,7 +218,10 @@ def _determinise(nfa: _Nfa, starts: set[int], accepts: dict[int, int], anywhere:
 
 
 class SecretScanner:
-    """All rules as one automaton, with a backward automaton per rule for match starts."""
+    """All rules as one automaton, with a backward automaton per rule for match starts.
+
+    A rule also has a forward automaton of its own, made when first needed.
+    """
 
     def __init__(self, rules: tuple[Rule, ...] = RULES):
         self.rules = rules
@@ -232,6 +235,20 @@ class SecretScanner:
             self._backward.append(_determinise(alone.reversed(), {end}, {start: 0}, anywhere=False))
         self._rows, self._accepted = _determinise(nfa, starts, accepts, anywhere=True)
         self._first_accepting = next(i for i, bits in enumerate(self._accepted) if bits)
+        self._forward: dict[int, tuple[list[list[int]], list[int]]] = {}
+
+    def _first_end(self, rule: int, data: bytes, lowest: int) -> int:
+        """Where the rule first accepts a match that starts at ``lowest`` or later; beyond the data if nowhere."""
+        if rule not in self._forward:
+            alone = _Nfa()
+            start, end = _PatternCompiler(alone, self.rules[rule].pattern).compile()
+            self._forward[rule] = _determinise(alone, {start}, {end: 0}, anywhere=True)
+        (rows, accepted), state = self._forward[rule], 0
+        for position in range(lowest, len(data)):
+            state = rows[state][data[position]]
+            if accepted[state]:
+                return position
+        return len(data)
 
     def _start(self, rule: int, data: bytes, lowest: int, end: int) -> int | None:
         """Leftmost start, from ``lowest`` on, of a match of the rule that ends at ``end``."""
@@ -257,14 +274,14 @@ class SecretScanner:
             return []
         spans = []
         for number, rule in enumerate(self.rules):
-            begun, value, last, free_from = None, 0, -2, 0
+            begun, value, last, free_from, resume = None, 0, -2, 0, 0
 
             def close(begun=None, value=0, last=0, number=number, rule=rule):
                 if last + 1 - begun >= rule.min_length and last + 1 - value >= rule.min_value:
                     spans.append((begun, number, last + 1))
 
             for position, state in hits:
-                if not self._accepted[state] >> number & 1:
+                if position < resume or not self._accepted[state] >> number & 1:
                     continue
                 if begun is not None and position == last + 1:
                     last = position
@@ -274,6 +291,8 @@ class SecretScanner:
                     free_from = last + 1
                 begun = self._start(number, data, free_from, position + 1)
                 value = last = position
+                if begun is None:  # this match begins inside the one before: go on at the next that doesn't
+                    resume = self._first_end(number, data, free_from)
             if begun is not None:
                 close(begun, value, last)
         return sorted(spans)
