@@ -96,8 +96,7 @@ def neighbours_job(spark: SparkSession, root: str) -> DataFrame:
 def toxicity_job(spark: SparkSession, root: str) -> DataFrame:
     """Toxicity of every document, learnt from the labels of four fifths of them."""
     docs = _table(spark, root, "documents").select("doc_id", "text").withColumn("held_out", _fold(5) == 0)
-    labels = _table(spark, root, "labels").select("doc_id", "toxic")
-    model = fit_toxicity(docs.where(~F.col("held_out")).join(labels, "doc_id", "left"), "toxic")
+    model = fit_toxicity(docs.where(~F.col("held_out")), "toxic", labels=_table(spark, root, "labels"))
     scored = docs.select("doc_id", "held_out", toxicity_score(model, "text").alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
 

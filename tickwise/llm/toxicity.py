@@ -15,13 +15,15 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tickwise.session import checkpoint_dir
+
 FEATURES = 1 << 20
 SAMPLE_TOXIC = 4000
 SAMPLE_UNLABELLED = 12000
+MOST_FEATURES = 1 << 16
 _GRAMS = (2, 3, 5)  # characters: two or three make a word in Chinese, five the core of one in Latin script
 _SPREAD, _SHIFT = np.uint32(0x9E3779B1), np.uint32(12)
 # ASCII letters stay, all other ASCII characters become spaces; other bytes stay.
@@ -107,17 +109,26 @@ def fit_toxicity(
     prior: float | None = None,
     sample_toxic: int = SAMPLE_TOXIC,
     sample_unlabelled: int = SAMPLE_UNLABELLED,
+    labels: DataFrame | None = None,
 ) -> ToxicityModel:
     """Learn from about ``sample_toxic`` texts marked 1 and ``sample_unlabelled`` of all texts, picked by a hash of the id.
 
-    Marks other than 1 are only used to estimate the prior, the share of toxic
-    texts, where none is given.  Without a toxic text every score is the prior.
+    ``toxic`` is a column of ``docs``, or of a table of ``labels`` that shares its
+    ids.  Marks other than 1 are only used to estimate the prior, the share of toxic
+    texts, where none is given.  An id that is marked several times is toxic if one
+    mark is 1.  Rows without an id are not learnt from.  Without a toxic text every
+    score is the prior.  Only ids and marks are joined; of the texts, those picked
+    are read and no others move.
     """
+    if prior is not None and not 0 < prior < 1:
+        raise ValueError(f"the prior must lie between 0 and 1, not {prior}")
+    checkpoint_dir(docs.sparkSession)
     mark = F.expr(toxic) if isinstance(toxic, str) else toxic
-    marked = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), mark.alias("toxic"))
-    harmful = F.coalesce(F.col("toxic") == 1, F.lit(False))
-    total, judged, positives = marked.agg(F.count("*"), F.count("toxic"), F.count_if(harmful)).first()
-    prior = min(0.9, max(1e-4, prior if prior is not None else positives / max(1, judged)))
+    marks = (docs if labels is None else labels).select(F.col(id_col).alias("id"), mark.alias("toxic")).where("id is not null")
+    marks = marks.groupBy("id").agg(F.max(F.coalesce(F.col("toxic") == 1, F.lit(False))).alias("harmful"), F.count("toxic").alias("judged"))
+    marked = docs.select(F.col(id_col).alias("id")).distinct().join(marks, "id", "left")
+    total, judged, positives = marked.agg(F.count("*"), F.count_if(F.col("judged") > 0), F.count_if("harmful")).first()
+    prior = prior or min(0.9, max(1e-4, positives / max(1, judged)))
     if not positives:
         return ToxicityModel(np.zeros(0, int), np.zeros(0), float(np.log(prior / (1 - prior))))
 
@@ -125,8 +136,8 @@ def fit_toxicity(
         return F.pmod(F.xxhash64("id", F.lit(salt)), F.lit(1_000_000)) < share * 1_000_000
 
     chosen = marked.select(
-        "text",
-        (harmful & picked("toxic", sample_toxic / positives)).alias("as_toxic"),
+        "id",
+        (F.coalesce("harmful", F.lit(False)) & picked("toxic", sample_toxic / positives)).alias("as_toxic"),
         picked("unlabelled", sample_unlabelled / total).alias("as_unlabelled"),
     ).where("as_toxic or as_unlabelled")
 
@@ -134,21 +145,20 @@ def fit_toxicity(
     def features(texts: pa.Array) -> pa.Array:
         return pa.array([text_features(text.as_py()) for text in texts], type=pa.list_(pa.int32()))
 
-    sample = chosen.select("as_toxic", "as_unlabelled", features("text").alias("features")).persist(StorageLevel.DISK_ONLY)
-    try:
-        telling = _telling_features(sample)
-        used = telling["feature"].to_numpy(dtype=np.int32)
-
-        @F.arrow_udf("array<int>")
-        def places(found: pa.Array) -> pa.Array:
-            number = np.full(FEATURES, -1, dtype=np.int32)
-            number[used] = np.arange(len(used))
-            rows = [number[row.values.to_numpy()] for row in found]
-            return pa.array([row[row >= 0] for row in rows], type=pa.list_(pa.int32()))
-
-        texts = sample.select("as_toxic", "as_unlabelled", places("features").alias("places")).toPandas()
-    finally:
-        sample.unpersist()
+    # The sample sizes bound the number of ids that are broadcast.
+    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).join(F.broadcast(chosen), "id")
+    sample = texts.select("as_toxic", "as_unlabelled", features("text").alias("features")).checkpoint()
+    telling = _telling_features(sample)
+    used = telling["feature"].to_numpy(dtype=np.int32)
+
+    @F.arrow_udf("array<int>")
+    def places(found: pa.Array) -> pa.Array:
+        number = np.full(FEATURES, -1, dtype=np.int32)
+        number[used] = np.arange(len(used))
+        rows = [number[row.values.to_numpy()] for row in found]
+        return pa.array([row[row >= 0] for row in rows], type=pa.list_(pa.int32()))
+
+    texts = sample.select("as_toxic", "as_unlabelled", places("features").alias("places")).toPandas()
     toxic_texts, unlabelled = (list(texts["places"][texts[kind]]) for kind in ("as_toxic", "as_unlabelled"))
     return _fit(used, telling["ratio"].to_numpy(), toxic_texts, unlabelled, prior)
 
@@ -156,14 +166,15 @@ def fit_toxicity(
 def _telling_features(sample: DataFrame) -> pd.DataFrame:
     """Features with the logarithm of how much more often toxic texts hold them than unlabelled ones.
 
-    Those that differ by less than a factor e are left out.
+    Those that differ by less than a factor e are left out, and only the
+    ``MOST_FEATURES`` that differ most count, which bounds the size of a text.
     """
     kinds = ("as_toxic", "as_unlabelled")
     sizes = [max(1, size) for size in sample.agg(*map(F.count_if, map(F.col, kinds))).first()]
     held = sample.select(*kinds, F.explode("features").alias("feature")).groupBy("feature")
     toxic, unlabelled = (F.log((F.col(kind) + 20 * size / sum(sizes)) / size) for kind, size in zip(kinds, sizes))
     counts = held.agg(*[F.count_if(F.col(kind)).alias(kind) for kind in kinds])
-    return counts.select("feature", (toxic - unlabelled).alias("ratio")).where("abs(ratio) > 1").orderBy("feature").toPandas()
+    return counts.select("feature", (toxic - unlabelled).alias("ratio")).where("abs(ratio) > 1").orderBy(F.desc(F.abs("ratio")), "feature").limit(MOST_FEATURES).toPandas()
 
 
 def toxicity_score(model: ToxicityModel, text: Column | str) -> Column:
