@@ -84,3 +84,15 @@ def test_briefing_has_every_entry_and_is_written(spark):
     rows = spark.read.parquet(job_outputs(out)["briefing"])
     assert rows.count() == Tables(spark, root).watchlist.count() and rows.where("company_name is null").count() == 0
     assert rows.columns == reports.watchlist_briefing_job(spark, root).columns
+
+
+def test_daily_bars_do_not_depend_on_the_session_zone(spark):
+    from tickwise.plans.bar_tables import daily_rollup
+
+    row = ("A", dt.datetime(2024, 1, 2, 3, tzinfo=dt.timezone.utc), 1.0, 1.0, 1.0, 1.0, 1, "UTC", dt.datetime(2024, 1, 3, tzinfo=dt.timezone.utc))
+    bars = spark.createDataFrame([row], BARS)
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        assert daily_rollup(bars).first().trade_date == dt.date(2024, 1, 2)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")

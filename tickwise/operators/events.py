@@ -38,7 +38,6 @@ KEY_LABELS = {
 }
 EARNINGS_LABEL = "📊 Earnings Release"
 OTHER_KEY_MARK = "📌 "
-WIDE_MARK = "📅 "
 CALENDAR, EARNINGS = "calendar", "earnings_dates"
 # Events of one ticker and day are the same when their labels share this many code points.
 LABEL_PREFIX_LEN = 30
@@ -102,23 +101,6 @@ def calendar_events(calendar: DataFrame) -> DataFrame:
     )
 
 
-def calendar_wide(calendar: DataFrame) -> DataFrame:
-    """Events of a wide calendar frame: one per dated cell of any column.
-
-    The keyed calendar stands in for the frame: one column per key, row ``i``
-    holding element ``i``.  Labels are ``📅 <column>``, so revenue keys count.
-    """
-    el = calendar_elements(calendar).withColumn("event_ts", parse_iso_utc(F.col("raw_value")))
-    return el.where(F.col("event_ts").isNotNull()).select(
-        "ticker",
-        "cal_key",
-        F.col("elem_pos").alias("row_pos"),
-        "event_ts",
-        F.concat(F.lit(WIDE_MARK), F.col("cal_key")).alias("event"),
-        F.lit(CALENDAR).alias("source"),
-    )
-
-
 def calendar_rejects(calendar: DataFrame) -> DataFrame:
     """Calendar values the agenda cannot use, each with the reason it is dropped."""
     rows = calendar.distinct()
@@ -243,7 +225,16 @@ def upcoming_events(
     calendar: DataFrame, earnings: DataFrame, as_of: dt.datetime, days: int
 ) -> DataFrame:
     """Merged, de-duplicated agenda with ``seq`` from 1 per ticker in time order."""
-    kept = dedup_events(events_in_horizon(union_events(calendar, earnings), as_of, days))
+    return numbered_agenda(union_events(calendar, earnings), as_of, days)
+
+
+def numbered_agenda(events: DataFrame, as_of: dt.datetime, days: int) -> DataFrame:
+    """The events of the next ``days``, de-duplicated and numbered per ticker in time order.
+
+    ``events`` has the columns of ``union_events``; at equal times the calendar
+    comes before earnings, then ``_order`` decides.
+    """
+    kept = dedup_events(events_in_horizon(events, as_of, days))
     w = Window.partitionBy("ticker").orderBy("event_ts", "_src", "_order")
     return kept.select(
         "ticker",

@@ -125,6 +125,14 @@ def _first_version(ok, close) -> list:
     ]
 
 
+def first_bars_of_days(bars: DataFrame) -> DataFrame:
+    """The first bar of every ticker and UTC day as ``_b``, straight from bar versions (see ``_first_version``)."""
+    ok = is_finite(F.col("close"))
+    return bars.groupBy("ticker", utc_date(F.col("bar_ts")).alias("_day")).agg(
+        F.min(F.struct(*_first_version(ok, F.col("close")))).alias("_b")
+    )
+
+
 def asof_forward(
     events: DataFrame,
     bars: DataFrame,
@@ -148,9 +156,7 @@ def asof_forward(
     """
     ok = is_finite(F.col("close"))
     day = utc_date(F.col("bar_ts"))
-    firsts = bars.groupBy("ticker", day.alias("_day")).agg(
-        F.min(F.struct(*_first_version(ok, F.col("close")))).alias("_b")
-    )
+    firsts = first_bars_of_days(bars)
     ev = events.withColumn("_eid", F.struct(*keys))
     keyed = ev.select("ticker", "_eid", F.col(at).alias("_at"))
     bar_type = firsts.schema["_b"].dataType

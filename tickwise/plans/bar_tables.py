@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickwise.config import SCAN_AS_OF
+from tickwise.functions.times import local_date
 from tickwise.functions.values import is_finite
 from tickwise.operators.bars import in_last_months, reduce_bars
 from tickwise.sources.readers import Tables
@@ -63,7 +64,7 @@ def daily_rollup(bars: DataFrame) -> DataFrame:
     prices = ["close", "open", "high", "low"]
     version = F.struct("ingested_ts", usable("close"), "volume", *map(usable, prices[1:]), "tz")
     final = bars.groupBy("ticker", "bar_ts").agg(F.max(version).alias("v")).select("ticker", "bar_ts", "v.*")
-    day = F.to_date(F.from_utc_timestamp("bar_ts", F.coalesce("tz", F.lit("UTC"))))
+    day = local_date(F.col("bar_ts"), F.col("tz"))
 
     def at_end(end, name: str) -> Column:
         return end(F.when(F.col(name).isNotNull(), F.struct("bar_ts", name)))[name].alias(name)

@@ -8,6 +8,8 @@ same tables.
 
 from __future__ import annotations
 
+import functools
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,9 +20,10 @@ from tickwise.operators import news as nw
 from tickwise.operators import quality as q
 from tickwise.operators import statements as st
 from tickwise.operators import watchlists as wl
+from tickwise.operators import wide_frames as wf
 from tickwise.operators.bars import reduce_bars
 from tickwise.operators.joins import watched_tickers
-from tickwise.plans import bar_tables, reports, scan
+from tickwise.plans import bar_tables, history, reports, scan
 from tickwise.sources.readers import Tables
 from tickwise.sources.sinks import (
     append_table,
@@ -85,6 +88,15 @@ def scan_watchlists(spark: SparkSession, root: str, out: str) -> None:
     append_table(scan.hold_status(saved, SCAN_AS_OF), o["status"])
 
 
+def write_decision_reviews(spark: SparkSession, root: str, out: str) -> None:
+    """What daily scans told users, where that proved wrong, and what following the signals earned, trade by trade."""
+    t, o = Tables(spark, root), job_outputs(out)
+    write_table(history.decision_history(t.bars, t.watchlist), o["decision_history"])
+    write_table(history.corrected_decisions(spark.read.parquet(o["decision_history"]), t.bars), o["decision_corrections"])
+    write_table(history.positions(t.bars), o["trades"])
+    write_table(history.strategy_growth(spark.read.parquet(o["trades"]), t.bars), o["strategy_growth"])
+
+
 def write_bar_tables(spark: SparkSession, root: str, out: str) -> None:
     """Daily bars, and the row statistics that describe the bars as they are now."""
     bars, o = Tables(spark, root).bars, job_outputs(out)
@@ -118,6 +130,19 @@ def write_news(spark: SparkSession, root: str, out: str) -> None:
     write_by_ticker(nw.news_clean(t.news), o["headlines"], order="pos")
 
 
+def load_wide_statements(frames: dict[str, DataFrame], path: str) -> DataFrame:
+    """Write the dated values of wide statement frames, given by statement name, as one long table; returns it."""
+    parts = [wf.statement_values(frame, statement) for statement, frame in frames.items()]
+    write_table(functools.reduce(DataFrame.unionByName, parts), path)
+    return parts[0].sparkSession.read.parquet(path)
+
+
+def load_wide_agenda(calendar: DataFrame, earnings: DataFrame, path: str) -> DataFrame:
+    """Write the agenda that a wide calendar frame and the earnings announcements give; returns it."""
+    write_table(wf.wide_calendar_agenda(calendar, earnings, AGENDA_AS_OF, DEFAULT_HORIZON_DAYS), path)
+    return calendar.sparkSession.read.parquet(path)
+
+
 def write_statements(spark: SparkSession, root: str, out: str) -> None:
     t, o = Tables(spark, root), job_outputs(out)
     write_table(st.tidy_cells(t.statement_cells), o["statement_cells"])

@@ -94,10 +94,6 @@ def calendar_events_job(spark: SparkSession, root: str) -> DataFrame:
     return c.select("ticker", "cal_key", "elem_pos", "event_ts", "event", "source")
 
 
-def calendar_wide_job(spark: SparkSession, root: str) -> DataFrame:
-    return ev.calendar_wide(Tables(spark, root).event_calendar)
-
-
 def normalize_event_times_job(spark: SparkSession, root: str) -> DataFrame:
     return ev.normalize_event_times(Tables(spark, root).event_calendar)
 

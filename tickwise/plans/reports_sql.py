@@ -123,11 +123,6 @@ _CAL_EVENTS = f"""cal_events AS (
 CALENDAR_EVENTS = f"""WITH {_ELEMENTS}, {_CAL_EVENTS}
 SELECT ticker, cal_key, elem_pos, event_ts, event, source FROM cal_events"""
 
-CALENDAR_WIDE = f"""WITH {_ELEMENTS}
-SELECT ticker, cal_key, elem_pos AS row_pos, {iso_utc("raw_value")} AS event_ts,
-       '📅 ' || cal_key AS event, 'calendar' AS source
-FROM elements WHERE {iso_utc("raw_value")} IS NOT NULL"""
-
 NORMALIZE_EVENT_TIMES = f"""WITH {_ELEMENTS}
 SELECT ticker, cal_key, elem_pos, raw_value, {iso_utc("raw_value")} AS event_ts
 FROM elements WHERE {iso_utc("raw_value")} IS NOT NULL"""
@@ -394,7 +389,6 @@ REFERENCE_SQL = {
     "statements_ingest": STATEMENTS_INGEST,
     "calendar_keyed": CALENDAR_KEYED,
     "calendar_events": CALENDAR_EVENTS,
-    "calendar_wide": CALENDAR_WIDE,
     "normalize_event_times": NORMALIZE_EVENT_TIMES,
     "calendar_rejects": CALENDAR_REJECTS,
     "earnings_events": EARNINGS_EVENTS,

@@ -59,10 +59,10 @@ def signals(
 def latest_decisions(bars: DataFrame, cfg: SignalConfig = SignalConfig()) -> DataFrame:
     """One decision per ticker at its last bar: ticker, bar_ts, price, action.
 
-    The rule compares the last two bars' averages, so only the newest
-    ``long + 1`` bars of a ticker are shuffled.
+    The rule compares the last two bars' averages, so only a ticker's newest
+    bars, one more than the longer window, are shuffled.
     """
-    sig = signals(newest_bars(bars, cfg.long + 1), cfg, hot_rows=None)
+    sig = signals(newest_bars(bars, max(cfg.short, cfg.long) + 1), cfg, hot_rows=None)
     return sig.where(F.col("seq_last")).select(
         "ticker", "bar_ts", F.col("close").alias("price"), "action"
     )
