@@ -149,3 +149,38 @@ def test_upsert_of_no_rows(spark):
     rows = spark.createDataFrame([("A", 1)], "ticker string, month int")
     assert upsert_table(spark, out, rows, ["ticker"], partition_col="month").count() == 1
     assert upsert_table(spark, out, empty, ["ticker"], partition_col="month").count() == 1
+
+
+def test_superseded_versions_go_but_earlier_runs_and_readers_are_left_alone(spark, tmp_path):
+    from tickwise.sources.sinks import read_upserted, upsert_table
+
+    path = f"{tmp_path}/table"
+    spark.createDataFrame([("A", 0)], "ticker string, n int").write.parquet(f"{path}/version=0000000001")  # of an earlier run
+    begun = upsert_table(spark, path, spark.createDataFrame([("B", 0)], "ticker string, n int"), ["ticker"])
+    for n in range(1, 12):
+        upsert_table(spark, path, spark.createDataFrame([("A", n)], "ticker string, n int"), ["ticker"], reader_seconds=0 if n > 3 else 600)
+        if n == 3:
+            assert {tuple(r) for r in begun.collect()} == {("A", 0), ("B", 0)}
+    assert sorted(os.listdir(path)) == ["version=0000000001", "version=0000000013"]
+    assert {tuple(r) for r in read_upserted(spark, path).collect()} == {("A", 11), ("B", 0)}
+
+
+def test_merge_without_new_files_reads_no_bars(spark, tmp_path, monkeypatch):
+    from tickwise.plans import reports
+
+
+    bars, feed = (getattr(Tables(spark, data_dir("sf0.001")), name) for name in ("bars", "bar_updates"))
+    bars.where("bar_ts < '2025-01-01'").write.parquet(f"{tmp_path}/bars.parquet")
+    feed.write.parquet(f"{tmp_path}/bar_updates.parquet")
+    first = spark_rows(pipelines.merge_feed_into_bars(spark, str(tmp_path), f"{tmp_path}/out"))
+
+    def refuse(*_):
+        raise AssertionError("bars are read")
+
+    with monkeypatch.context() as patch:
+        patch.setattr(pipelines, "reduce_bars", refuse)
+        patch.setattr(pipelines, "read_files", refuse)
+        assert spark_rows(pipelines.merge_feed_into_bars(spark, str(tmp_path), f"{tmp_path}/out")) == first
+    bars.where("bar_ts >= '2025-01-01'").write.mode("append").parquet(f"{tmp_path}/bars.parquet")
+    got = pipelines.merge_feed_into_bars(spark, str(tmp_path), f"{tmp_path}/out")
+    assert spark_rows(got) == spark_rows(reports.bars_merge_feed_job(spark, str(tmp_path)))

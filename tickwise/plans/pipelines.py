@@ -24,7 +24,8 @@ from tickwise.operators import wide_frames as wf
 from tickwise.operators.bars import reduce_bars
 from tickwise.operators.joins import watched_tickers
 from tickwise.plans import bar_tables, history, reports, scan
-from tickwise.sources.readers import Tables
+from tickwise.session import checkpoint_dir
+from tickwise.sources.readers import Tables, read_files, table_path
 from tickwise.sources.sinks import (
     append_table,
     has_upserted,
@@ -48,33 +49,38 @@ def merge_feed_into_bars(spark: SparkSession, root: str, out: str):
 
     The table holds the reduced history (source 'history') with feed rows in
     place of those with the same (ticker, bar_ts).  It is partitioned by the
-    bar's UTC month.  The first merge writes the whole history; later ones take
-    from it the months whose bars differ from those at the last merge, whenever
-    they were ingested, and from the feed every month it reaches.  Re-applying
-    the same input changes nothing.
+    bar's UTC month.  The first merge writes everything; later ones look for files
+    of bars and feed that are new or have changed since, and merge the months that
+    those reach, whenever their rows were ingested.  Without such files no bar is
+    read.  Re-applying the same input changes nothing.
     """
     t, o = Tables(spark, root), job_outputs(out)
     path, month = o["merged_bars"], utc_month(F.col("bar_ts"))
-    feed = q.feed_latest_revision(t.bar_updates)
-    history = t.bars.withColumn(BAR_MONTH, month)
-    contents = _month_contents(history)
-    if has_upserted(spark, o["merged_months"]):
-        same = read_upserted(spark, o["merged_months"])
-        changed = contents.join(same, contents.columns, "left_anti").select(BAR_MONTH)
-        changed = changed.union(feed.select(month)).distinct()
-        history = history.join(F.broadcast(changed), BAR_MONTH, "left_semi")
-    rows = q.merge_feed(reduce_bars(history), feed).withColumn(BAR_MONTH, month)
+    files = _input_files(spark, root, ["bars", "bar_updates"]).checkpoint()
+    history, updates = t.bars, t.bar_updates
+    if has_upserted(spark, o["merged_files"]):
+        new = files.join(read_upserted(spark, o["merged_files"]), files.columns, "left_anti").collect()
+        if not new:
+            return read_upserted(spark, path).drop(BAR_MONTH)
+        parts = [read_files(spark, name, [r.path for r in new if r.table == name]) for name in {r.table for r in new}]
+        months = sorted({r[0] for part in parts for r in part.select(month).distinct().collect() if r[0]})
+        history, updates = (frame.where(month.isin(months)) for frame in (history, updates))
+    merged = q.merge_feed(reduce_bars(history), q.feed_latest_revision(updates))
+    rows = merged.withColumn(BAR_MONTH, month).checkpoint()  # read for its months, its keys and its rows
     merged = upsert_table(spark, path, rows, ["ticker", "bar_ts"], partition_col=BAR_MONTH)
-    upsert_table(spark, o["merged_months"], contents, [BAR_MONTH])
+    upsert_table(spark, o["merged_files"], files, ["table", "path"])
     return merged.drop(BAR_MONTH)
 
 
-def _month_contents(bars: DataFrame) -> DataFrame:
-    """Row count and checksum of each month's bars as they are now, whatever the order of their rows."""
-    row = F.xxhash64(*[value for c in sorted(bars.columns) for value in (F.col(c).isNull(), F.col(c))])
-    found = bars.where(F.col(BAR_MONTH).isNotNull()).groupBy(BAR_MONTH)
-    found = found.agg(F.count("*").alias("bars"), F.sum(row.cast("decimal(20,0)")).cast("string").alias("checksum"))
-    return bars.sparkSession.createDataFrame(found.collect(), found.schema)
+def _input_files(spark: SparkSession, root: str, tables: list[str]) -> DataFrame:
+    """Path, size and time of every file of these tables, by listing them only."""
+    checkpoint_dir(spark)
+    listed = [
+        spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(table_path(root, name))
+        .select(F.lit(name).alias("table"), "path", "length", "modificationTime")
+        for name in tables
+    ]
+    return functools.reduce(DataFrame.union, listed)
 
 
 def scan_watchlists(spark: SparkSession, root: str, out: str) -> None:

@@ -24,6 +24,11 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.schema(schemas.TABLES[name]).parquet(table_path(root, name))
 
 
+def read_files(spark: SparkSession, name: str, paths: list[str]) -> DataFrame:
+    """Read some files of a table with its fixed schema."""
+    return spark.read.schema(schemas.TABLES[name]).parquet(*paths)
+
+
 # Session setting: the most input bytes one micro-batch of a file stream reads,
 # so a backlog (a first run over history, or catching up after a stop) is
 # consumed in bounded batches rather than one huge one.
