@@ -36,7 +36,7 @@ def test_every_token_of_a_mixture_has_its_own_place():
     for _ in range(200):
         totals = {f"s{i}": draw.choice([0, 1, 40, 900]) for i in range(draw.randint(1, 5))}
         weights = draw.choice([None, {s: draw.choice([0, 0.3, 2]) for s in totals}])
-        mixture, places = Mixture(totals, weights, draw.choice([7, 100])), []
+        mixture, places = Mixture(totals, weights, draw.choice([7, 100]), draw.choice([1, 1, 5, 30])), []
         for source, total in totals.items():
             for start in range(0, total, 33):
                 for _, place, length in mixture.runs(source, start, min(33, total - start)):
@@ -50,6 +50,13 @@ def test_windows_keep_the_target_mixture():
     assert all(sum(p // 100 == window for p in first) == 75 for window in range(100))
 
 
+def test_small_source_stays_together():
+    mixture = Mixture({"large": 50_000_000, "small": 500, "middle": 100_000}, None, 131_072, run=2048)
+    assert len(list(mixture.runs("small", 0, 500))) == 1 and len(list(mixture.runs("middle", 0, 100_000))) <= 50
+    places = [place for _, place, _ in mixture.runs("middle", 0, 100_000)]
+    assert places[0] < 3_000_000 and places[-1] > 48_000_000  # spread evenly all the same
+
+
 def test_packed_pieces_hold_every_id_once(docs, rows, no_docs):
     want, pieces = library_ids("byte_bpe_50k.json", rows, 1), defaultdict(list)
     places = defaultdict(list)

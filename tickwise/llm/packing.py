@@ -2,10 +2,11 @@
 
 The documents of each source form a queue.  Token by token, deficit round-robin
 fills windows of many sequences: each source is owed its share of a window, gets
-whole tokens, and carries the fraction it is still owed into the next window.
+whole runs of tokens, and carries what it is still owed into the next window.
 What a source was given up to any window therefore has a closed form, so every
-task lays out its own documents without waiting for the windows before them, and
-no source is ever a whole token behind its target.
+task lays out its own documents without waiting for the windows before them.  No
+source is ever a whole run behind its target, and the documents of a small source
+stay together instead of being spread over all windows token by token.
 """
 
 from __future__ import annotations
@@ -25,7 +26,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickwise.llm.tokens import encoder, small_batches, tokenizer_path
+from tickwise.llm.tokens import broadcast_if_few, encoder, small_batches, tokenizer_path
 from tickwise.session import checkpoint_dir
 
 SEQUENCE_TOKENS = 2048
@@ -45,11 +46,12 @@ class _Phase:
     given: tuple[int, ...]  # tokens given out before it
     left: tuple[int, ...]
     weights: tuple[int, ...]
+    run: int
 
     def taken(self, windows: int, size: int) -> list[int]:
-        """Tokens that the phase's first windows take of each source: all that is owed, in whole tokens."""
-        total = sum(self.weights)
-        return [min(n, windows * size * weight // total) for n, weight in zip(self.left, self.weights)]
+        """Tokens that the phase's first windows take of each source: all that is owed, in whole runs or to its end."""
+        owed = [windows * size * weight // sum(self.weights) for weight in self.weights]
+        return [n if tokens >= n else tokens // self.run * self.run for n, tokens in zip(self.left, owed)]
 
 
 class Mixture:
@@ -58,10 +60,10 @@ class Mixture:
     ``totals`` are the tokens per source; ``weights`` the target proportions, by
     default those of the totals, so that all queues end together.  When a source
     runs out, the others share its part by their weights; sources without a
-    weight come last.
+    weight come last.  A source gives ``run`` tokens at a time.
     """
 
-    def __init__(self, totals: dict[str, int], weights: dict[str, float] | None, window: int):
+    def __init__(self, totals: dict[str, int], weights: dict[str, float] | None, window: int, run: int = 1):
         sources = sorted(source for source, n in totals.items() if n)
         self.number = {source: i for i, source in enumerate(sources)}
         self.window = window
@@ -72,7 +74,7 @@ class Mixture:
         while any(left):
             active = [int(w * whole) if n else 0 for w, n in zip(wanted, left)]
             active = active if any(active) else left
-            phase = _Phase(begins, tuple(given), tuple(left), tuple(active))
+            phase = _Phase(begins, tuple(given), tuple(left), tuple(active), run)
             self.phases.append(phase)
             # It ends with the first window that empties a queue.
             windows = min(-(-n * sum(active) // (window * weight)) for n, weight in zip(left, active) if weight)
@@ -100,7 +102,8 @@ class Mixture:
             number = bisect_right(self.phases, start, key=lambda phase: phase.given[i]) - 1
             phase = self.phases[number]
             nth = start - phase.given[i]
-            window = -(-(nth + 1) * sum(phase.weights) // (self.window * phase.weights[i])) - 1
+            needed = min(phase.left[i], (nth // phase.run + 1) * phase.run)  # owed when this token is taken
+            window = -(-needed * sum(phase.weights) // (self.window * phase.weights[i])) - 1
             places, before, after = self._layout(number, window)
             length = min(end - start, after[i] - nth)
             yield start, places[i] + nth - before[i], length
@@ -189,8 +192,8 @@ def pack_documents(
     earlier = Window.partitionBy("source").orderBy("task").rowsBetween(Window.unboundedPreceding, -1)
     queues = by_task.select("source", "task", F.coalesce(F.sum("tokens").over(earlier), F.lit(0)).alias("ahead"))
     totals = {row["source"]: row["tokens"] for row in by_task.groupBy("source").agg(F.sum("tokens").alias("tokens")).collect()}
-    mixture = Mixture(totals, weights, sequence_tokens * window_sequences)
-    placed = encoded.join(queues, ["source", "task"]).select(
+    mixture = Mixture(totals, weights, sequence_tokens * window_sequences, run=sequence_tokens)
+    placed = encoded.join(broadcast_if_few(queues), ["source", "task"]).select(
         "doc_id", "source", (F.col("ahead") + F.col("before")).alias("begins"), "ids"
     )
     return placed.mapInArrow(lambda batches: _cut(batches, mixture, sequence_tokens), PIECES)

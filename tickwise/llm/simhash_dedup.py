@@ -23,6 +23,7 @@ SHINGLE_WORDS = 3
 MAX_BITS = 2
 _SEED = 42
 _AT_ONCE = 1 << 16
+_PRINTS_PER_TASK = 10_000
 
 
 def _fingerprint(data: bytes, words: int) -> int:
@@ -93,8 +94,10 @@ def near_duplicates(
         .select(F.col(id_col).alias("id"), simhash(text_col, words).alias("fingerprint"))
         .checkpoint()
     )
-    distinct = prints.groupBy("fingerprint").agg(F.min("id").alias("first_id"))
-    parts = connected_components(fingerprint_links(distinct.select("fingerprint"), max_bits))
+    distinct = prints.groupBy("fingerprint").agg(F.min("id").alias("first_id")).checkpoint()
+    # Each fingerprint makes 65 entries: spread them by their number, as their own size is small.
+    spread = distinct.select("fingerprint").repartition(1 + distinct.count() // _PRINTS_PER_TASK)
+    parts = connected_components(fingerprint_links(spread, max_bits))
     placed = distinct.join(parts.withColumnRenamed("node", "fingerprint"), "fingerprint", "left").withColumn(
         "component", F.coalesce("component", "fingerprint")
     )

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tickwise.llm.tokens import encoder, small_batches, tokenizer_path
+from tickwise.llm.tokens import broadcast_if_few, encoder, small_batches, tokenizer_path
 
 END_OF_DOCUMENT = 2
 
@@ -77,7 +77,7 @@ def read_tokens(spark: SparkSession, path: str, doc_ids: Iterable[int] | None =
     files = files.select("file", F.coalesce(F.sum("size").over(earlier), F.lit(0)).alias("ahead"))
     if doc_ids is not None:
         stored = stored.where(F.col("doc_id").isin(list(doc_ids)))
-    return stored.join(files, "file").select("doc_id", (F.col("ahead") + F.col("before")).alias("start"), "n_tokens", "ids")
+    return stored.join(broadcast_if_few(files), "file").select("doc_id", (F.col("ahead") + F.col("before")).alias("start"), "n_tokens", "ids")
 
 
 def ids_crc32(ids: Column | str) -> Column:

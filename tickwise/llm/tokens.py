@@ -16,8 +16,12 @@ from functools import lru_cache
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from tickwise.session import checkpoint_dir
+
 _KNOWN_PIECES = 250_000  # in each of two generations per Python worker, some 120 MB together
 _TEXT_AT_ONCE = 8 << 20  # bytes
 # White space whose pieces depend on what follows: such texts are encoded whole.
@@ -34,6 +38,13 @@ def tokenizer_path(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
+def broadcast_if_few(rows: DataFrame, most: int = 200_000) -> DataFrame:
+    """A table of short rows, written once; marked for a broadcast if it has few, so that token ids it meets don't move."""
+    checkpoint_dir(rows.sparkSession)
+    rows = rows.checkpoint()
+    return F.broadcast(rows) if rows.count() <= most else rows
+
+
 def small_batches(batches: Iterator[pa.RecordBatch], text_col: str) -> Iterator[pa.RecordBatch]:
     """The same rows in batches of some megabytes of text, or of one longer text."""
     for batch in batches:
