@@ -201,3 +201,18 @@ def test_plan_has_no_python_udf_or_cartesian(spark):
         plan = job(spark, root)._jdf.queryExecution().executedPlan().toString()
         assert "BatchEvalPython" not in plan and "CartesianProduct" not in plan
         assert "BroadcastNestedLoopJoin" not in plan
+
+
+def test_long_watchlist_is_numbered_in_parts(spark):
+    from pyspark.sql import functions as F
+
+    from tickwise.operators.events import order_events
+
+    # Made-up lists: one with 3,000 places, of which every tenth repeats the ticker before, and a short one.
+    places = spark.range(3000).select(F.lit(1).alias("watchlist_id"), F.col("id").cast("int").alias("pos"))
+    ticker = F.concat(F.lit("T"), (F.col("pos") - (F.col("pos") % 10 == 9).cast("int")).cast("string"))
+    lists = places.union(places.where("pos < 4").withColumn("watchlist_id", F.lit(2))).withColumn("ticker", ticker)
+    agenda = lists.select("ticker").distinct().select("ticker", F.lit(1).alias("seq"), F.lit("x").alias("event_ts"), F.lit("e").alias("event"))
+    whole, split = (sorted(map(tuple, order_events(lists, agenda, rows).collect())) for rows in (2_000_000, 500))
+    assert whole == split and len(whole) == 2704
+    assert [r[2] for r in whole if r[0] == 1] == [f"T{n}" for n in range(3000) if n % 10 != 9]

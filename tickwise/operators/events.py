@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from tickwise.functions.times import local_date, parse_iso_utc, ts_literal, utc_midnight
 from tickwise.operators.bars import reduce_bars
 from tickwise.operators.joins import broadcast_if_small
+from tickwise.operators.sequence import DEFAULT_HOT_ROWS, ordered_windows
 
 # Calendar keys the agenda uses, in priority order (their key_rank is 1 to 6).
 KNOWN_KEYS = (
@@ -296,15 +297,17 @@ def agenda_report(
     )
 
 
-def order_events(watchlist: DataFrame, agenda: DataFrame) -> DataFrame:
-    """Agenda events per watchlist, tickers in list order (first place wins)."""
+def order_events(watchlist: DataFrame, agenda: DataFrame, hot_rows: int = DEFAULT_HOT_ROWS) -> DataFrame:
+    """Agenda events per watchlist, tickers in list order (first place wins).
+
+    A place belongs to one ticker of a list.  Lists with more than ``hot_rows``
+    entries are numbered in parts, spread over several tasks.
+    """
     firsts = watchlist.groupBy("watchlist_id", "ticker").agg(F.min("pos").alias("_first"))
-    ranked = firsts.withColumn(
-        "list_rank",
-        F.row_number()
-        .over(Window.partitionBy("watchlist_id").orderBy("_first", "ticker"))
-        .cast("int"),
+    numbered = ordered_windows(
+        firsts, lambda frame, w: frame, lookback=0, key="watchlist_id", order="_first", hot_rows=hot_rows, sizing=watchlist
     )
+    ranked = numbered.withColumn("list_rank", (F.col("seq_pos") + 1).cast("int"))
     return ranked.join(agenda, "ticker").select(
         "watchlist_id", "list_rank", "ticker", "seq", "event_ts", "event"
     )
