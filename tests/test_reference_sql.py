@@ -5,7 +5,7 @@ import os
 import pytest
 
 from frames import data_dir, diff, duck, duck_rows, spark_rows
-from tickwise.plans import history, reports, scan
+from tickwise.plans import bar_tables, history, performance, refresh, reports, scan
 from tickwise.plans.reference import load_all
 from tickwise.streaming import live
 
@@ -13,7 +13,7 @@ SQL = load_all()
 JOBS = {
     name: getattr(mod, f"{name}_job")
     for name in SQL
-    for mod in (scan, reports, history, live)
+    for mod in (scan, reports, history, performance, refresh, bar_tables, live)
     if hasattr(mod, f"{name}_job")
 }
 

@@ -15,10 +15,12 @@ as-of search runs over those day rows plus the periods.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickwise.functions.times import parse_iso_utc, utc_date
+from tickwise.functions.times import parse_iso_utc, ts_literal, utc_date
 from tickwise.functions.values import finite_or_null, is_finite
 
 # The four statement feeds in priority order: when two feeds report the same
@@ -80,6 +82,35 @@ def statement_periods(cells: DataFrame) -> DataFrame:
     )
 
 
+# Trailing figures and the line items that they add up.
+TRAILING_ITEMS = {"revenue": "Total Revenue", "net_income": "Net Income", "eps": "Diluted EPS"}
+QUARTERLY_FEEDS = ("quarterly_financials", "quarterly_income_stmt")
+# Most days between the first and the last of four quarters in a row.
+YEAR_OF_QUARTERS_DAYS = 300
+
+
+def trailing_figures(cells: DataFrame, as_of: dt.datetime) -> DataFrame:
+    """Revenue, net income and earnings per share of each ticker's last four quarters up to a day.
+
+    Repeated figures count once, by feed priority.  A sum is NULL unless all four quarters
+    have the figure and lie within a year.
+    """
+    day = utc_date(F.col("period_end"))
+    figures = tidy_cells(cells.where(F.col("statement").isin(*QUARTERLY_FEEDS)))
+    figures = figures.where(F.col("value").isNotNull() & (day <= utc_date(ts_literal(as_of))))
+
+    def figure(item: str) -> Column:
+        return F.min(F.when(F.col("line_item") == item, F.struct("feed_rank", "period_header", "value")))["value"]
+
+    quarters = figures.groupBy("ticker", day.alias("day")).agg(*[figure(item).alias(name) for name, item in TRAILING_ITEMS.items()])
+    nth = F.row_number().over(Window.partitionBy("ticker").orderBy(F.desc("day")))
+    latest = quarters.withColumn("nth", nth).where(F.col("nth") <= 4)
+    in_a_row = F.date_diff(F.max("day"), F.min("day")) <= YEAR_OF_QUARTERS_DAYS
+    return latest.groupBy("ticker").agg(
+        F.max("day").alias("last_quarter"), *[F.when((F.count(name) == 4) & in_a_row, F.sum(name)).alias(name) for name in TRAILING_ITEMS]
+    )
+
+
 def bar_bounds(bars: DataFrame) -> DataFrame:
     """First and last bar time of every ticker."""
     return bars.groupBy("ticker").agg(

@@ -4,13 +4,14 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tickwise.config import SCAN_AS_OF
+from tickwise.config import SCAN_AS_OF, SignalConfig
 from tickwise.functions.times import local_date
-from tickwise.functions.values import is_finite
+from tickwise.functions.values import exact_price, is_finite
 from tickwise.operators.bars import in_last_months, reduce_bars
+from tickwise.operators.signals import BUY, SELL, add_signals
 from tickwise.sources.readers import Tables
 
 
@@ -79,6 +80,24 @@ def daily_rollup(bars: DataFrame) -> DataFrame:
     )
 
 
+def market_breadth(daily: DataFrame, cfg: SignalConfig = SignalConfig(), slow: int = 200) -> DataFrame:
+    """How many shares trend upward on each day, stand above their ``slow`` average, or newly signal BUY or SELL.
+
+    ``daily`` comes from ``daily_rollup``: with one row per ticker and day, no ticker is too large for one window.
+    """
+    closes = daily.select("ticker", "trade_date", exact_price(F.col("close")).alias("close_exact"))
+    rated = add_signals(closes, Window.partitionBy("ticker").orderBy("trade_date"), cfg, [slow])
+    return rated.groupBy("trade_date").agg(
+        F.count("*").alias("n_tickers"),
+        F.count(f"sma_{cfg.long}").alias(f"n_rated_{cfg.long}"),
+        F.count_if(F.col("d_sign") == 1).alias("n_uptrend"),
+        F.count(f"sma_{slow}").alias(f"n_rated_{slow}"),
+        F.count_if(F.col("close_exact") * slow > F.col(f"_sum_{slow}")).alias(f"n_above_{slow}"),
+        F.count_if(F.col("action") == BUY).alias("n_buy"),
+        F.count_if(F.col("action") == SELL).alias("n_sell"),
+    )
+
+
 def year_range_job(spark: SparkSession, root: str) -> DataFrame:
     return year_range(Tables(spark, root).bars)
 
@@ -89,3 +108,7 @@ def ticker_stats_job(spark: SparkSession, root: str) -> DataFrame:
 
 def daily_rollup_job(spark: SparkSession, root: str) -> DataFrame:
     return daily_rollup(Tables(spark, root).bars)
+
+
+def market_breadth_job(spark: SparkSession, root: str) -> DataFrame:
+    return market_breadth(daily_rollup(Tables(spark, root).bars))

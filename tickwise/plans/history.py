@@ -15,9 +15,10 @@ from tickwise.functions.values import is_finite
 from tickwise.operators.bars import reduce_bars
 from tickwise.operators.joins import broadcast_if_small
 from tickwise.operators.known_bars import KnownBars, close_columns, newest_of_each_day
-from tickwise.operators.sequence import DEFAULT_HOT_ROWS, has_hot_key, ordered_windows, reduced_windows
+from tickwise.operators.sequence import DEFAULT_HOT_ROWS, has_hot_key, reduced_windows
 from tickwise.operators.signals import BUY, SELL, add_window_sums, crossover, d_sign
 from tickwise.operators.statements import first_bars_of_days
+from tickwise.operators.strategy import position_turns
 from tickwise.plans.scan import signals
 from tickwise.sources.readers import Tables
 
@@ -136,26 +137,12 @@ def corrected_decisions(
 
 
 def positions(bars: DataFrame, cfg: SignalConfig = SignalConfig(), hot_rows: int = DEFAULT_HOT_ROWS) -> DataFrame:
-    """Every position that following the crossover rule opens, with its end if it has one.
-
-    A BUY opens a position unless one is open, and the next SELL ends it.  Whether
-    one is open depends on the last BUY or SELL alone, so each action needs only the
-    one before it, and a huge ticker can be split over tasks.
-    """
+    """Every position that following the crossover rule opens, with its end if it has one."""
     acts = signals(bars, cfg, hot_rows=hot_rows).where(F.col("action").isin(BUY, SELL))
     acts, sizing = acts.select("ticker", "bar_ts", "action", F.col("close").alias("price")), bars
     if has_hot_key(bars, hot_rows=hot_rows):
-        sizing = acts = acts.checkpoint()  # few rows, which both steps below read
-
-    def step(frame: DataFrame, *columns: tuple[str, Column]) -> DataFrame:
-        def build(rows: DataFrame, w: WindowSpec) -> DataFrame:
-            return rows.select("*", *[F.lag(column).over(w).alias(f"{name}_before") for name, column in columns])
-
-        return ordered_windows(frame, build, lookback=1, hot_rows=hot_rows, sizing=sizing)
-
-    before = F.coalesce("action_before", F.lit(SELL))
-    turns = step(acts, ("action", F.col("action"))).where(F.col("action") != before).select("ticker", "bar_ts", "action", "price")
-    paired = step(turns, ("ts", F.col("bar_ts")), ("price", F.col("price")))
+        sizing = acts = acts.checkpoint()  # few rows, which both steps of the search for turns read
+    paired = position_turns(acts, sizing, hot_rows=hot_rows)
     ends = F.col("action") == SELL
     return paired.where(ends | F.col("seq_last")).select(
         "ticker",

@@ -23,7 +23,7 @@ from tickwise.operators import watchlists as wl
 from tickwise.operators import wide_frames as wf
 from tickwise.operators.bars import reduce_bars
 from tickwise.operators.joins import watched_tickers
-from tickwise.plans import bar_tables, history, reports, scan
+from tickwise.plans import bar_tables, history, performance, refresh, reports, scan
 from tickwise.session import checkpoint_dir
 from tickwise.sources.readers import Tables, read_files, table_path
 from tickwise.sources.sinks import (
@@ -103,6 +103,28 @@ def write_decision_reviews(spark: SparkSession, root: str, out: str) -> None:
     write_table(history.strategy_growth(spark.read.parquet(o["trades"]), t.bars), o["strategy_growth"])
 
 
+def refresh_indicators(spark: SparkSession, root: str, out: str) -> DataFrame:
+    """Bring the stored indicator history up to date with the live feed; returns it.
+
+    The first run writes the history before the feed.  After that only rows that the feed adds or
+    changes are merged, into the months that they lie in.  Applying the same feed again writes nothing.
+    """
+    t, path = Tables(spark, root), job_outputs(out)["indicator_history"]
+    month = utc_month(F.col("bar_ts")).alias(BAR_MONTH)
+    if not has_upserted(spark, path):
+        upsert_table(spark, path, refresh.indicator_history(t.bars).select("*", month), ["ticker", "bar_ts"], partition_col=BAR_MONTH)
+    checkpoint_dir(spark)
+    changed = refresh.changed_indicators(t.bars, t.bar_updates).drop("is_new").select("*", month).checkpoint()
+    months = [row[0] for row in changed.select(BAR_MONTH).distinct().collect()]
+    stored = read_upserted(spark, path).where(F.col(BAR_MONTH).isin(months)).select(*changed.columns)
+    new = changed.exceptAll(stored).checkpoint()
+    return upsert_table(spark, path, new, ["ticker", "bar_ts"], partition_col=BAR_MONTH).drop(BAR_MONTH)
+
+
+def write_track_record(spark: SparkSession, root: str, out: str) -> None:
+    write_table(performance.watchlist_track_record_job(spark, root), job_outputs(out)["track_record"])
+
+
 def write_bar_tables(spark: SparkSession, root: str, out: str) -> None:
     """Daily bars, and the row statistics that describe the bars as they are now."""
     bars, o = Tables(spark, root).bars, job_outputs(out)

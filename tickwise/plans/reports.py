@@ -77,6 +77,19 @@ def statements_ingest_job(spark: SparkSession, root: str) -> DataFrame:
     return st.tidy_cells(Tables(spark, root).statement_cells)
 
 
+def trailing_fundamentals(cells: DataFrame, bars: DataFrame, as_of: dt.datetime = SCAN_AS_OF) -> DataFrame:
+    """Each share's figures over its last four quarters, with its last usable close and price-earnings ratio."""
+    usable = reduce_bars(in_lookback(bars, as_of, None)).where(F.col("close").isNotNull())
+    prices = usable.groupBy("ticker").agg(F.max(F.struct("bar_ts", "close"))["close"].alias("price"))
+    found = st.trailing_figures(cells, as_of).join(prices, "ticker", "left")
+    return found.withColumn("pe_ratio", F.col("price") / F.when(F.col("eps") > 0, F.col("eps")))
+
+
+def trailing_fundamentals_job(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return trailing_fundamentals(t.statement_cells, t.bars)
+
+
 # ---------------------------------------------------------------- agenda
 
 

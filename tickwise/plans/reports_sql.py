@@ -93,6 +93,24 @@ STATEMENTS_INGEST = f"""SELECT ticker, statement, period_header, period_end, lin
 FROM (SELECT *, {iso_utc("period_header")} AS period_end FROM statement_cells) AS c
 WHERE period_end IS NOT NULL"""
 
+_FIGURE = "any_value(value) FILTER (line_item = '{name}')"
+_OVER_A_YEAR = "CASE WHEN count({name}) = 4 AND max(day) - min(day) <= 300 THEN sum({name}) END AS {name}"
+
+TRAILING_FUNDAMENTALS = f"""WITH {_reduced()},
+figures AS (
+  SELECT ticker, CAST(period_end AS DATE) AS day, line_item, value FROM ({STATEMENTS_INGEST}) AS c
+  WHERE feed_rank IN (1, 3) AND value IS NOT NULL AND day <= DATE '2025-07-01'
+  QUALIFY row_number() OVER (PARTITION BY ticker, day, line_item ORDER BY feed_rank, period_header, value) = 1),
+quarters AS (
+  SELECT ticker, day, {_FIGURE.format(name="Total Revenue")} AS revenue, {_FIGURE.format(name="Net Income")} AS net_income,
+    {_FIGURE.format(name="Diluted EPS")} AS eps
+  FROM figures GROUP BY ticker, day QUALIFY row_number() OVER (PARTITION BY ticker ORDER BY day DESC) <= 4),
+years AS (
+  SELECT ticker, max(day) AS last_quarter, {", ".join(_OVER_A_YEAR.format(name=name) for name in ("revenue", "net_income", "eps"))}
+  FROM quarters GROUP BY ticker),
+prices AS (SELECT ticker, arg_max(close, bar_ts) AS price FROM reduced WHERE close IS NOT NULL AND bar_ts <= {SCAN_AS_OF} GROUP BY ticker)
+SELECT y.*, p.price, CASE WHEN y.eps > 0 THEN p.price / y.eps END AS pe_ratio FROM years AS y LEFT JOIN prices AS p USING (ticker)"""
+
 # ---------------------------------------------------------------- agenda
 
 KEY_RANK = """CASE cal_key WHEN 'Earnings Date' THEN 1 WHEN 'Earnings High' THEN 2
@@ -315,6 +333,34 @@ SELECT coalesce(f.ticker, r.ticker) AS ticker, coalesce(f.bar_ts, r.bar_ts) AS b
   f.revision, CASE WHEN f.ticker IS NOT NULL THEN 'feed' ELSE 'history' END AS source
 FROM feed AS f FULL OUTER JOIN reduced AS r ON f.ticker = r.ticker AND f.bar_ts = r.bar_ts"""
 
+_INDICATORS = ["close", *[f"s{w}" for w in ALL_WINDOWS], "regime", "regime_change", "action"]
+
+# The whole indicator history is worked out twice: from the history alone, and with the feed merged into it.
+INDICATOR_REFRESH = f"""WITH merged AS (SELECT ticker, bar_ts, close FROM ({BARS_MERGE_FEED}) AS m),
+before AS (SELECT * FROM (WITH {_reduced()}, {_signals(ALL_WINDOWS)} SELECT * FROM sig) AS b),
+after AS (SELECT * FROM (WITH {_signals(ALL_WINDOWS, source="merged")} SELECT * FROM sig) AS a)
+SELECT a.ticker, a.bar_ts, b.ticker IS NULL AS is_new, a.close, {", ".join(f"a.sma_{w}" for w in ALL_WINDOWS)},
+  CAST(a.regime AS INTEGER) AS regime, CAST(a.regime_change AS INTEGER) AS regime_change, a.action
+FROM after AS a LEFT JOIN before AS b ON b.ticker = a.ticker AND b.bar_ts = a.bar_ts
+WHERE b.ticker IS NULL OR {" OR ".join(
+    f"CAST(a.{c} AS DECIMAL(18,6)) IS DISTINCT FROM CAST(b.{c} AS DECIMAL(18,6))" if c == "close" else f"a.{c} IS DISTINCT FROM b.{c}"
+    for c in _INDICATORS)}"""
+
+# Bars become daily bars first; the signal statements then take their date for the bar time.
+MARKET_BREADTH = f"""WITH versions AS (
+  SELECT *, {FINITE_CLOSE} AS usable, row_number() OVER (PARTITION BY ticker, bar_ts ORDER BY ingested_ts DESC,
+    {FINITE_CLOSE} DESC NULLS LAST, volume DESC NULLS LAST, CASE WHEN isfinite(open) THEN open END DESC NULLS LAST,
+    CASE WHEN isfinite(high) THEN high END DESC NULLS LAST, CASE WHEN isfinite(low) THEN low END DESC NULLS LAST, tz DESC NULLS LAST) AS rn
+  FROM bars),
+daily AS (
+  SELECT ticker, CAST(timezone(coalesce(tz, 'UTC'), v.bar_ts) AS DATE) AS bar_ts, arg_max(usable, v.bar_ts) FILTER (usable IS NOT NULL) AS close
+  FROM versions AS v WHERE rn = 1 GROUP BY ALL),
+{_signals([10, 50, 200], source="daily")}
+SELECT bar_ts AS trade_date, count(*) AS n_tickers, count(s50) AS n_rated_50, count(*) FILTER (d = 1) AS n_uptrend, count(s200) AS n_rated_200,
+  count(*) FILTER (CAST(close AS DECIMAL(18,6)) * 200 > s200) AS n_above_200,
+  count(*) FILTER (action = 'BUY') AS n_buy, count(*) FILTER (action = 'SELL') AS n_sell
+FROM sig GROUP BY bar_ts"""
+
 WATCHLIST_BARS = f"""WITH {_reduced()}
 SELECT ticker, bar_ts, close FROM reduced WHERE ticker IN (SELECT ticker FROM watchlist)"""
 
@@ -387,6 +433,7 @@ REFERENCE_SQL = {
     "asof_forward": ASOF_FORWARD,
     "earnings_markers": EARNINGS_MARKERS,
     "statements_ingest": STATEMENTS_INGEST,
+    "trailing_fundamentals": TRAILING_FUNDAMENTALS,
     "calendar_keyed": CALENDAR_KEYED,
     "calendar_events": CALENDAR_EVENTS,
     "normalize_event_times": NORMALIZE_EVENT_TIMES,
@@ -410,6 +457,8 @@ REFERENCE_SQL = {
     "bar_restatements": BAR_RESTATEMENTS,
     "feed_latest_revision": FEED_LATEST_REVISION,
     "bars_merge_feed": BARS_MERGE_FEED,
+    "indicator_refresh": INDICATOR_REFRESH,
+    "market_breadth": MARKET_BREADTH,
     "watchlist_bars": WATCHLIST_BARS,
     "missing_tickers": MISSING_TICKERS,
     "watchlist_audit": WATCHLIST_AUDIT,

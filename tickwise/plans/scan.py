@@ -286,17 +286,10 @@ def signal_replay(
     return out.select("ticker", "bar_ts", F.col("close").alias("price"), "action")
 
 
-def window_sweep(
-    bars: DataFrame,
-    shorts: tuple[int, ...] = SWEEP_SHORT,
-    longs: tuple[int, ...] = SWEEP_LONG,
-    hot_rows: int = DEFAULT_HOT_ROWS,
+def pair_signals(
+    bars: DataFrame, shorts: tuple[int, ...], longs: tuple[int, ...], hot_rows: int = DEFAULT_HOT_ROWS
 ) -> DataFrame:
-    """BUY and SELL counts and the last action per ticker for every short/long pair.
-
-    All pairs come from one evaluation of the distinct windows; the counts are
-    partial aggregates per ticker.
-    """
+    """Every bar with the action of each short/long pair as ``_a_<short>_<long>``, from one evaluation of the windows."""
     windows = sorted({*shorts, *longs})
     pairs = [(s, l) for s in shorts for l in longs]
 
@@ -308,7 +301,21 @@ def window_sweep(
             *[crossover(F.lag(f"_d_{s}_{l}").over(w), F.col(f"_d_{s}_{l}")).alias(f"_a_{s}_{l}") for s, l in pairs],
         )
 
-    sig = reduced_windows(bars, reduce_bars, build, lookback=max(windows) + 1, hot_rows=hot_rows)
+    return reduced_windows(bars, reduce_bars, build, lookback=max(windows) + 1, hot_rows=hot_rows)
+
+
+def window_sweep(
+    bars: DataFrame,
+    shorts: tuple[int, ...] = SWEEP_SHORT,
+    longs: tuple[int, ...] = SWEEP_LONG,
+    hot_rows: int = DEFAULT_HOT_ROWS,
+) -> DataFrame:
+    """BUY and SELL counts and the last action per ticker for every short/long pair.
+
+    The counts are partial aggregates per ticker.
+    """
+    pairs = [(s, l) for s in shorts for l in longs]
+    sig = pair_signals(bars, shorts, longs, hot_rows)
     # Actions are coded as small integers inside the aggregate (BUY 1, SELL 2,
     # HOLD 3) so that every buffer is fixed-width and the per-ticker aggregate
     # is a hash aggregate with map-side combining.
