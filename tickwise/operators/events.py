@@ -17,7 +17,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickwise.functions.times import local_date, parse_iso_utc, ts_literal, utc_midnight
+from tickwise.functions.times import local_date, parse_iso_utc, ts_literal, utc_date, utc_midnight
 from tickwise.operators.bars import reduce_bars
 from tickwise.operators.joins import broadcast_if_small
 from tickwise.operators.sequence import DEFAULT_HOT_ROWS, ordered_windows
@@ -320,25 +320,33 @@ def earnings_reaction(earnings: DataFrame, bars: DataFrame) -> DataFrame:
     one at least 24 hours older than the announcement, and the bar after the
     first one later than it.
 
-    A ticker's announcements cut its history into stretches.  Only the first and
-    last bar of a stretch matter, so bars shrink to those by a partial aggregate
-    and never meet the announcements one by one.
+    Bars shrink to the first and the last of each ticker and UTC day by a partial
+    aggregate; only a day that holds an announcement, or the instant 24 hours
+    before one, is cut there.  Announcements meet those rows in one pass over time.
     """
     limit = F.col("event_ts") - F.expr("INTERVAL 24 HOURS")
-    cuts = earnings.select("ticker", F.explode(F.array("event_ts", limit)).alias("cut"))
-    cuts = cuts.groupBy("ticker").agg(F.collect_set("cut").alias("cuts"))
-    usable = reduce_bars(bars).where("close is not null").select("ticker", "bar_ts", "close")
-    stretch = F.size(F.filter("cuts", lambda cut: cut < F.col("bar_ts")))
-    ends = (
-        usable.join(broadcast_if_small(cuts), "ticker")
-        .groupBy("ticker", stretch.alias("stretch"))
-        .agg(F.min(F.struct("bar_ts", "close")).alias("first"), F.max(F.struct("bar_ts", "close")).alias("last"))
-        .groupBy("ticker")
-        .agg(F.collect_list("first").alias("firsts"), F.collect_list("last").alias("lasts"))
+    cuts = earnings.where(F.col("event_ts").isNotNull()).select("ticker", F.explode(F.array("event_ts", limit)).alias("at")).distinct()
+    in_day = cuts.groupBy("ticker", utc_date(F.col("at")).alias("day")).agg(F.collect_list("at").alias("cuts"))
+    usable = reduce_bars(bars).where("close is not null").select("ticker", "bar_ts", "close", utc_date(F.col("bar_ts")).alias("day"))
+    part = F.size(F.filter(F.coalesce("cuts", F.array().cast("array<timestamp>")), lambda cut: cut < F.col("bar_ts")))
+    bar = F.struct("bar_ts", "close")
+    ends = usable.join(broadcast_if_small(in_day), ["ticker", "day"], "left").groupBy("ticker", "day", part.alias("part")).agg(
+        F.min(bar).alias("first"), F.max(bar).alias("last")
     )
-    before = F.array_max(F.filter("lasts", lambda bar: bar["bar_ts"] <= limit))
-    after = F.array_min(F.filter("firsts", lambda bar: bar["bar_ts"] > F.col("event_ts")))
-    placed = earnings.join(ends, "ticker").select("*", before.alias("before"), after.alias("after"))
+    # At equal times bars come first: a bar at the limit is before, one at the announcement not after.
+    rows = ends.select("ticker", F.col("first.bar_ts").alias("at"), F.lit(False).alias("is_cut"), "first", "last")
+    rows = rows.unionByName(cuts.withColumn("is_cut", F.lit(True)), allowMissingColumns=True)
+    forth = Window.partitionBy("ticker").orderBy("at", "is_cut").rowsBetween(Window.unboundedPreceding, -1)
+    back = Window.partitionBy("ticker").orderBy(F.desc("at"), F.desc("is_cut")).rowsBetween(Window.unboundedPreceding, -1)
+    found = rows.select(
+        "ticker",
+        "at",
+        "is_cut",
+        F.last("last", ignorenulls=True).over(forth).alias("before"),
+        F.last("first", ignorenulls=True).over(back).alias("after"),
+    ).where("is_cut")
+    placed = earnings.withColumn("at", limit).join(found.select("ticker", "at", "before"), ["ticker", "at"])
+    placed = placed.withColumn("at", F.col("event_ts")).join(found.select("ticker", "at", "after"), ["ticker", "at"])
     start, end = F.col("before.close"), F.col("after.close")
     return placed.where("before is not null and after is not null").select(
         "ticker",

@@ -137,13 +137,13 @@ def _days(reduced: DataFrame, turns: DataFrame, added: DataFrame) -> DataFrame:
     rows = bars.join(added.select("ticker", "day").distinct(), ["ticker", "day"], "full_outer")
     rows = rows.join(turns_by_period(turns, ["ticker", "day"]), ["ticker", "day"], "left")
     by_day = Window.partitionBy("ticker").orderBy("day")
-    w, later = running(by_day), by_day.rowsBetween(1, Window.unboundedFollowing)
+    w, later = running(by_day), Window.partitionBy("ticker").orderBy(F.desc("day")).rowsBetween(Window.unboundedPreceding, -1)
     rows = rows.select(
         "ticker",
         "day",
         "last_bar_ts",
         F.last("_last", ignorenulls=True).over(w).alias("close"),
-        F.first("_first", ignorenulls=True).over(later).alias("next_close"),
+        F.last("_first", ignorenulls=True).over(later).alias("next_close"),
         F.product(F.coalesce("ended", F.lit(1.0))).over(w).alias("ended"),
         F.last("turn", ignorenulls=True).over(w).alias("turn"),
         F.sum(F.coalesce("zeros", F.lit(0))).over(w).alias("zeros"),
@@ -166,13 +166,14 @@ def _starts(reduced: DataFrame, turns: DataFrame, added: DataFrame, days: DataFr
     )
     rows = bars.unionByName(added.select(*keys, F.col("added_ts").alias("at"), F.lit(True).alias("is_start")), allowMissingColumns=True)
     in_day = Window.partitionBy(*keys).orderBy("at", "is_start")
-    w, later = running(in_day), in_day.rowsBetween(1, Window.unboundedFollowing)
+    w = running(in_day)
+    later = Window.partitionBy(*keys).orderBy(F.desc("at"), F.desc("is_start")).rowsBetween(Window.unboundedPreceding, -1)
     rows = rows.select(
         *keys,
         F.col("at").alias("added_ts"),
         "is_start",
         F.last("close", ignorenulls=True).over(w).alias("close_today"),
-        F.first("close", ignorenulls=True).over(later).alias("close_later"),
+        F.last("close", ignorenulls=True).over(later).alias("close_later"),
         F.last("turn", ignorenulls=True).over(w).alias("turn_today"),
         F.product(F.coalesce("ended", F.lit(1.0))).over(w).alias("ended_today"),
     )
