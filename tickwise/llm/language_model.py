@@ -9,6 +9,9 @@ The model grows with the corpus, so no task ever holds all of it.  Documents for
 blocks of a few megabytes.  Each block sends its words and word pairs, once each,
 with their training counts to the tasks that add them up, and gets back the
 totals it asked about: exactly the part of the automaton that its texts can visit.
+
+Words and pairs are told apart by 55 bits of a hash.  Two that agree in them share
+their counts, which becomes likely from some hundred million different ones on.
 """
 
 from __future__ import annotations
