@@ -96,3 +96,15 @@ def test_daily_bars_do_not_depend_on_the_session_zone(spark):
         assert daily_rollup(bars).first().trade_date == dt.date(2024, 1, 2)
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
+def test_ticker_stats_sketch_tickers_not_bars(spark):
+    rows = [bar(at(2024, 5, 1), 1.0), bar(at(2024, 5, 1), 2.0), bar(at(2024, 5, 2), None), bar(at(2024, 5, 3), 1.0, ticker=None)]
+    bars = spark.createDataFrame(rows, BARS)
+    stats = bar_tables.ticker_stats(bars)
+    found = {r.ticker: (r.n_rows, r.n_bars, len(r.percentiles)) for r in stats.collect()}
+    assert found == {"A": (3, 2, 99), None: (1, 1, 99)}
+    # No step that groups by bar carries percentiles.
+    plan = stats._jdf.queryExecution().executedPlan().toString()
+    sketches = [line for line in plan.splitlines() if "Aggregate(" in line and "percentile_approx" in line]
+    assert sketches and not any("bar_ts" in line.partition("keys=[")[2].partition("]")[0] for line in sketches)

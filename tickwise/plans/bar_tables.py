@@ -47,13 +47,17 @@ def ticker_stats(bars: DataFrame) -> DataFrame:
     """
     shares = [p / 100 for p in range(1, 100)]
     micros = F.percentile_approx(F.unix_micros("bar_ts"), shares, 10_000)
-    return bars.groupBy("ticker").agg(
-        F.count("*").alias("n_rows"),
-        F.count_distinct("bar_ts").alias("n_bars"),
+    percentiles = bars.groupBy("ticker").agg(F.transform(micros, F.timestamp_micros).alias("percentiles"))
+    # Distinct bars are counted apart: in one aggregate, Spark would keep a percentile sketch for every single bar.
+    distinct = bars.groupBy("ticker", "bar_ts").agg(F.count("*").alias("n"))
+    counts = distinct.groupBy("ticker").agg(
+        F.sum("n").alias("n_rows"),
+        F.count("bar_ts").alias("n_bars"),
         F.min("bar_ts").alias("first_bar_ts"),
         F.max("bar_ts").alias("last_bar_ts"),
-        F.transform(micros, F.timestamp_micros).alias("percentiles"),
     )
+    same = counts["ticker"].eqNullSafe(percentiles["ticker"])
+    return counts.join(percentiles, same).select(counts["*"], "percentiles")
 
 
 def daily_rollup(bars: DataFrame) -> DataFrame:
