@@ -98,3 +98,13 @@ def test_trailing_figures_need_four_quarters_within_a_year(spark):
     bars = spark.createDataFrame([("A", day(0), 8.0, day(0))], BARS)
     priced = {r.ticker: (r.price, r.pe_ratio) for r in reports.trailing_fundamentals(cells, bars).collect()}
     assert priced == {"A": (8.0, None), "B": (None, None)}
+
+
+def test_days_before_the_first_addition_count_as_one(spark, monkeypatch):
+    bars = spark.createDataFrame([("A", day(i), float(2 + i % 5), day(i)) for i in range(60)], BARS)
+    watchlist = spark.createDataFrame([(1, "A", day(55, 1)), (2, "A", day(57))], "watchlist_id long, ticker string, added_ts timestamp")
+    kept, plain = [], performance._days
+    monkeypatch.setattr(performance, "_days", lambda *tables: kept.append(plain(*tables)) or kept[-1])
+    found = performance.watchlist_track_record(bars, watchlist, SignalConfig(short=1, long=2)).collect()
+    assert {(r.watchlist_id, (r.value_date - dt.date(2022, 1, 1)).days) for r in found} == {(1, 56), (1, 57), (1, 58), (1, 59), (2, 58), (2, 59)}
+    assert kept[0].count() == 6

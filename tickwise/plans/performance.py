@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -9,8 +11,8 @@ from tickwise.config import SignalConfig
 from tickwise.functions.times import utc_date
 from tickwise.operators.bars import reduce_bars
 from tickwise.operators.joins import broadcast_if_small
-from tickwise.operators.sequence import DEFAULT_HOT_ROWS, has_hot_key, running
-from tickwise.operators.signals import BUY, SELL
+from tickwise.operators.sequence import DEFAULT_HOT_ROWS, has_hot_key, ordered_windows, running
+from tickwise.operators.signals import BUY, SELL, add_signals
 from tickwise.operators.strategy import growth_by_period, growth_so_far, position_turns, turns_by_period
 from tickwise.plans.scan import SWEEP_LONG, SWEEP_SHORT, pair_signals, signals
 from tickwise.session import checkpoint_dir
@@ -93,19 +95,32 @@ def watchlist_track_record(
     how far each day moved their stakes.
     """
     stakes = watchlist.groupBy("watchlist_id", "ticker").agg(F.min("added_ts").alias("added_ts"))
-    watched = bars.join(broadcast_if_small(stakes.select("ticker").distinct()), "ticker", "left_semi")
-    day = utc_date(F.col("bar_ts")).alias("day")
-    reduced = reduce_bars(watched).select("ticker", "bar_ts", "close", day)
-
-    acts = signals(watched, cfg, hot_rows=hot_rows).where(F.col("action").isin(BUY, SELL))
-    acts, sizing = acts.select("ticker", "bar_ts", "action", F.col("close").alias("price")), watched
-    if has_hot_key(watched, hot_rows=hot_rows):
+    # All days before a ticker's first addition count as one: only what they led to matters.
+    first = stakes.groupBy("ticker").agg(F.date_sub(utc_date(F.min("added_ts")), 1).alias("_eve"))
+    watched = bars.join(broadcast_if_small(first.select("ticker")), "ticker", "left_semi")
+
+    def with_day(rows: DataFrame) -> DataFrame:
+        day = F.greatest(utc_date(F.col("bar_ts")), F.col("_eve"))
+        return rows.join(broadcast_if_small(first), "ticker").withColumn("day", day).drop("_eve")
+
+    # Versions of bars are resolved once; signals, days and starts are all derived from that copy.
+    spark = bars.sparkSession
+    table = f"{checkpoint_dir(spark)}/track-record-{uuid.uuid4().hex}"
+    with_day(reduce_bars(watched).select("ticker", "bar_ts", "close", "close_exact")).write.parquet(table)
+    reduced = spark.read.parquet(table)
+
+    windows = [cfg.short, cfg.long]
+    acts = ordered_windows(
+        reduced, lambda frame, w: add_signals(frame, w, cfg, windows), lookback=max(windows) + 1, hot_rows=hot_rows
+    ).where(F.col("action").isin(BUY, SELL))
+    acts, sizing = acts.select("ticker", "bar_ts", "action", F.col("close").alias("price")), reduced
+    if has_hot_key(reduced, hot_rows=hot_rows):
         sizing = acts = acts.checkpoint()
-    checkpoint_dir(bars.sparkSession)
-    turns = position_turns(acts, sizing, hot_rows=hot_rows).select("*", day).checkpoint()  # few rows, read twice
+    turns = position_turns(acts, sizing, hot_rows=hot_rows)
+    turns = with_day(turns).checkpoint()  # few rows, read twice
 
     added = stakes.where(F.col("added_ts").isNotNull()).select("ticker", "added_ts", utc_date(F.col("added_ts")).alias("day")).distinct()
-    days = _days(reduced, turns, added).checkpoint()  # one row per ticker and day
+    days = _days(reduced, turns, added).checkpoint()  # at most one row per ticker and day
     starts = _starts(reduced, turns, added, days)
     stakes = stakes.join(starts, ["ticker", "added_ts"]).checkpoint()
     sizes = stakes.groupBy("watchlist_id").agg(F.count("*").alias("n"))
@@ -130,9 +145,9 @@ def watchlist_track_record(
 
 def _days(reduced: DataFrame, turns: DataFrame, added: DataFrame) -> DataFrame:
     """Growth and last close of each ticker by the end of each day with a bar or an addition, and by the day before."""
-    timed = F.when(F.col("close").isNotNull(), F.struct("bar_ts", "close"))
+    usable_ts = F.when(F.col("close").isNotNull(), F.col("bar_ts"))
     bars = reduced.groupBy("ticker", "day").agg(
-        F.max("bar_ts").alias("last_bar_ts"), F.max(timed)["close"].alias("_last"), F.min(timed)["close"].alias("_first")
+        F.max("bar_ts").alias("last_bar_ts"), F.max_by("close", usable_ts).alias("_last"), F.min_by("close", usable_ts).alias("_first")
     )
     rows = bars.join(added.select("ticker", "day").distinct(), ["ticker", "day"], "full_outer")
     rows = rows.join(turns_by_period(turns, ["ticker", "day"]), ["ticker", "day"], "left")
@@ -158,10 +173,11 @@ def _days(reduced: DataFrame, turns: DataFrame, added: DataFrame) -> DataFrame:
 def _starts(reduced: DataFrame, turns: DataFrame, added: DataFrame, days: DataFrame) -> DataFrame:
     """Growth and close that each stake starts from: those at the instant of its addition, or the first close after it."""
     keys = ["ticker", "day"]
-    bars = reduced.join(turns.select("ticker", "bar_ts", "action", "price", "price_before"), ["ticker", "bar_ts"], "left")
+    bars = reduced.join(added.select(*keys).distinct(), keys, "left_semi")
+    bars = bars.join(turns.select("ticker", "bar_ts", "action", "price", "price_before"), ["ticker", "bar_ts"], "left")
     turn = F.when(F.col("action").isNotNull(), F.struct("bar_ts", "action", "price"))
     ended = F.when(F.col("action") == SELL, F.col("price") / _nonzero(F.col("price_before")))
-    bars = bars.join(added.select(*keys).distinct(), keys, "left_semi").select(
+    bars = bars.select(
         *keys, F.col("bar_ts").alias("at"), F.lit(False).alias("is_start"), "close", turn.alias("turn"), ended.alias("ended")
     )
     rows = bars.unionByName(added.select(*keys, F.col("added_ts").alias("at"), F.lit(True).alias("is_start")), allowMissingColumns=True)
