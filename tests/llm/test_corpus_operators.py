@@ -174,3 +174,15 @@ def test_language_model_equals_its_formula(docs, rows, no_docs):
         assert math.isclose(r.base_score, sum(map(math.log10, alone)), rel_tol=1e-9)
         assert math.isclose(r.score, sum(map(math.log10, model)), rel_tol=1e-9)
     assert score_texts(no_docs, F.lit(True)).count() == 0
+
+
+def test_texts_are_encoded_a_few_megabytes_at_a_time():
+    import pyarrow as pa
+
+    from tickwise.llm.tokens import small_batches
+
+    texts = ["a" * 100_000] * 100 + [None, "b" * 5_000_000, ""]
+    parts = list(small_batches(iter([pa.RecordBatch.from_pydict({"text": texts})]), "text"))
+    assert [text for part in parts for text in part.column("text").to_pylist()] == texts
+    sizes = [[len(text or "") for text in part.column("text").to_pylist()] for part in parts]
+    assert all(sum(own) - max(own) < 3_000_000 for own in sizes)

@@ -23,7 +23,7 @@ from tokenizers import Tokenizer
 from tickwise.session import checkpoint_dir
 
 _KNOWN_PIECES = 250_000  # in each of two generations per Python worker, some 120 MB together
-_TEXT_AT_ONCE = 8 << 20  # bytes
+_TEXT_AT_ONCE = 2 << 20  # bytes; a worker needs some 20 times as much for a moment
 # White space whose pieces depend on what follows: such texts are encoded whole.
 _UNUSUAL_SPACE = (
     r"[ \n]{2}| $|[\t\x0b\x0c\r\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]"
