@@ -1,6 +1,7 @@
 """Hand-worked crossover cases with a 2/3 window pair, on both the plain and the split plan."""
 
 import datetime as dt
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -121,3 +122,23 @@ def test_split_plan_shape(spark):
     assert "BatchEvalPython" not in plan and "CartesianProduct" not in plan
     out = scan.signals(df, CFG, hot_rows=10).where(F.col("seq_last")).collect()
     assert sorted(r.seq_pos for r in out) == [38, 38, 38]
+
+
+def test_split_plan_keeps_odd_rows(spark):
+    """Rows without ticker or time, repeats, restatements and unusable closes count as in the plain plan."""
+    rows = [r for i in range(3) for r in bar_rows(f"K{i}", list(range(1, 40)))]
+    rows += bar_rows("SMALL", [3.0, None, float("nan"), 1.0, 2.0]) + bar_rows(None, list(range(20)))
+    rows += rows[:30] + [(*r[:5], 7.5, *r[6:8], r[8] + dt.timedelta(days=1)) for r in rows[5:9]]
+    rows += [(ticker, None, *r[2:]) for ticker, r in zip(["K0", "SMALL", None], rows)]
+    df = spark.createDataFrame(rows, BARS)
+    plain, split = scan.signals(df, CFG), scan.signals(df, CFG, hot_rows=10)
+    assert sorted(split.collect(), key=repr) == sorted(plain.select(split.columns).collect(), key=repr)
+    none = df.where("false")
+    assert scan.signals(none, CFG, hot_rows=10).count() == 0
+
+
+def test_ordinary_tickers_are_shuffled_once_beside_a_huge_one(spark):
+    rows = bar_rows("HUGE", list(range(1, 40))) + bar_rows("SMALL", [3.0, 2.0, 1.0, 5.0])
+    plan = scan.signals(spark.createDataFrame(rows, BARS), CFG, hot_rows=10)._jdf.queryExecution().executedPlan().toString()
+    assert "LeftAnti" in plan
+    assert not re.search(r"Exchange hashpartitioning\(ticker#\d+, bar_ts#", plan)

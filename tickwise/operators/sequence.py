crossover_actions: tell huge tickers apart before bars are resolved

Symptom: Once one ticker has more than two million bars, the cost jumps: ten times the bars shuffled 34 times the data (65 to 2214 MB).
Evidence: The plan resolved versions of all bars twice, with a full shuffle each (847 MB), and only then kept the ordinary or the huge tickers; ordinary ones were shuffled once more for their windows.
Fix: Raw bars are divided by ticker first. Ordinary tickers take the plan with one shuffle, as they do when no ticker is huge; only the huge ones are resolved apart and split over tasks.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 743 -> 583 s, shuffle 2.24 -> 0.75 GB, spill 0.00 -> 0.00 GB, read 0.86 -> 0.48 GB, longest task 18 -> 22 s, peak JVM execution memory of a task 369 -> 369 MB; at 6 GB of input CPU 2528 -> 1944 s, shuffle 13.67 -> 4.47 GB, spill 0.00 -> 0.00 GB, read 5.11 -> 2.88 GB, longest task 24 -> 25 s, peak JVM execution memory of a task 537 -> 537 MB; with hot keys, at 1 GB of input CPU 712 -> 601 s, shuffle 1.93 -> 0.66 GB, spill 0.00 -> 0.00 GB, read 0.87 -> 0.86 GB, longest task 14 -> 22 s, peak JVM execution memory of a task 369 -> 369 MB.

@@ -74,22 +74,42 @@ def ordered_windows(
     """
     if lookback < 0:
         raise ValueError("lookback must be >= 0")
-    chunk_rows = max(lookback + 1, hot_rows // 4)
-    ts = _order_value(df, order)
-
-    w = Window.partitionBy(key).orderBy(order)
     hot_keys = _hot_keys(df if sizing is None else sizing, key, hot_rows)
     if hot_keys is None:
-        return build(_with_position(df, w, order), w)
-
+        return _whole_keys(df, build, key, order)
     # Ordinary keys: one window per key, straight from the input.
-    cold = df.join(F.broadcast(hot_keys), key, "left_anti")
-    cold_out = build(_with_position(cold, w, order), w)
+    cold_out = _whole_keys(df.join(F.broadcast(hot_keys), key, "left_anti"), build, key, order)
+    hot = df.join(F.broadcast(hot_keys), key, "left_semi")
+    hot_out = _split_keys(hot, build, lookback, key, order, hot_rows, max_segments)
+    return cold_out.unionByName(hot_out.select(*cold_out.columns))
+
+
+def _whole_keys(
+    df: DataFrame, build: Callable[[DataFrame, WindowSpec], DataFrame], key: str, order: str
+) -> DataFrame:
+    """``build`` with the plain window: all rows of a key in one task."""
+    w = Window.partitionBy(key).orderBy(order)
+    return build(_with_position(df, w, order), w)
+
+
+def _split_keys(
+    df: DataFrame,
+    build: Callable[[DataFrame, WindowSpec], DataFrame],
+    lookback: int,
+    key: str,
+    order: str,
+    hot_rows: int,
+    max_segments: int = DEFAULT_MAX_SEGMENTS,
+) -> DataFrame:
+    """``build`` over the rows of hot keys, each key spread over several tasks.
 
-    # Hot keys: their rows are written once, and all that follows is derived from that copy.
-    # Exact positions come from time segments, then fixed-size chunks with halos.
+    The rows are written once, and all that follows is derived from that copy.  Exact
+    positions come from time segments, then fixed-size chunks with halos.
+    """
+    chunk_rows = max(lookback + 1, hot_rows // 4)
+    ts = _order_value(df, order)
     checkpoint_dir(df.sparkSession)
-    hot = df.join(F.broadcast(hot_keys), key, "left_semi").checkpoint()
+    hot = df.checkpoint()
     fracs = [i / max_segments for i in range(1, max_segments)]
     picks = F.expr(
         f"transform(sequence(1, greatest(_k - 1, 1)), j -> _q[cast(j * {max_segments} / _k as int) - 1])"
@@ -150,9 +170,7 @@ def ordered_windows(
     )
     w_chunk = Window.partitionBy(key, "_part").orderBy(order)
     hot_out = build(spread, w_chunk).where(~F.col("_halo"))
-    hot_out = hot_out.drop(*[c for c in _HELPERS if c in hot_out.columns])
-
-    return cold_out.unionByName(hot_out.select(*cold_out.columns))
+    return hot_out.drop(*[c for c in _HELPERS if c in hot_out.columns])
 
 
 # Whether an input has a hot key is remembered per input plan for this long (seconds).
@@ -205,27 +223,28 @@ def reduced_windows(
     order: str = "bar_ts",
     hot_rows: int | None = DEFAULT_HOT_ROWS,
 ) -> DataFrame:
-    """``ordered_windows(reduce(raw), build, ...)`` with a single shuffle when no key is hot.
+    """``ordered_windows(reduce(raw), build, ...)`` with a single shuffle of all but hot keys.
 
     ``reduce`` turns raw rows into rows unique on (key, order) by grouping on
-    (key, order).  When no key of ``raw`` has more than ``hot_rows`` rows, the
-    raw rows are hash-partitioned by ``key`` once: the de-duplicating aggregate
-    and the windows then run on that one partitioning and sort order, so the
-    plan has one exchange and one sort.  With a hot key the reduction keeps its
-    own exchange on (key, order) with map-side combining, so copies of one row
-    never gather in one task, and the hot key is spread by ``ordered_windows``.
+    (key, order).  The raw rows of keys with at most ``hot_rows`` rows are
+    hash-partitioned by ``key`` once: the de-duplicating aggregate and the
+    windows then run on that one partitioning and sort order, so their plan has
+    one exchange and one sort.  Rows of hot keys are told apart before the
+    reduction, which for them keeps its own exchange on (key, order) with
+    map-side combining, so copies of one row never gather in one task; then each
+    hot key is spread over tasks as in ``ordered_windows``.
 
     ``hot_rows=None`` is for input already cut to a few rows per key: it is
     neither checked nor shuffled again.
     """
     hot_keys = _hot_keys(raw, key, hot_rows)
     if hot_keys is None:
-        w = Window.partitionBy(key).orderBy(order)
-        spread = raw if hot_rows is None else raw.repartition(key)
-        return build(_with_position(reduce(spread), w, order), w)
-    return ordered_windows(
-        reduce(raw), build, lookback, key=key, order=order, hot_rows=hot_rows, sizing=raw
-    )
+        return _whole_keys(reduce(raw if hot_rows is None else raw.repartition(key)), build, key, order)
+    cold = raw.join(F.broadcast(hot_keys), key, "left_anti").repartition(key)
+    cold_out = _whole_keys(reduce(cold), build, key, order)
+    hot = raw.join(F.broadcast(hot_keys), key, "left_semi")
+    hot_out = _split_keys(reduce(hot), build, lookback, key, order, hot_rows)
+    return cold_out.unionByName(hot_out.select(*cold_out.columns))
 
 
 def _order_value(df: DataFrame, order: str) -> Column:
