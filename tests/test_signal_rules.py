@@ -140,5 +140,15 @@ def test_split_plan_keeps_odd_rows(spark):
 def test_ordinary_tickers_are_shuffled_once_beside_a_huge_one(spark):
     rows = bar_rows("HUGE", list(range(1, 40))) + bar_rows("SMALL", [3.0, 2.0, 1.0, 5.0])
     plan = scan.signals(spark.createDataFrame(rows, BARS), CFG, hot_rows=10)._jdf.queryExecution().executedPlan().toString()
-    assert "LeftAnti" in plan
+    assert "_splits" in plan  # HUGE is split over tasks
     assert not re.search(r"Exchange hashpartitioning\(ticker#\d+, bar_ts#", plan)
+
+
+def test_hot_tickers_are_filtered_in_the_scan(spark, tmp_path):
+    rows = bar_rows("HUGE", list(range(1, 40))) + bar_rows("SMALL", [3.0, 2.0, 1.0, 5.0]) + bar_rows(None, [1.0])
+    spark.createDataFrame(rows, BARS).write.parquet(str(tmp_path / "bars"))
+    bars = spark.read.schema(BARS).parquet(str(tmp_path / "bars"))
+    out = scan.signals(bars, CFG, hot_rows=10)
+    scans = [line for line in out._jdf.queryExecution().executedPlan().toString().splitlines() if "FileScan" in line]
+    assert len(scans) == 1 and "HUGE" in scans[0]
+    assert out.count() == len(rows)

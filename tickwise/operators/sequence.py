signal_markers: look for huge tickers once and filter scans by them

Symptom: With one ticker of more than two million bars, all bars were read four times, so costs still grew faster than the table.
Evidence: 32.9 million bars took 131 million rows read: two passes to find the huge ticker, and one full pass each for it and for the others, as both chose their rows by a join above the scan.
Fix: The names of huge tickers are collected by the one job that looks for them, and both scans get them as a filter, which Parquet can use to skip row groups. There is at most one name for every two million rows.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 855 -> 548 s, shuffle 2.24 -> 0.75 GB, spill 0.00 -> 0.00 GB, read 0.86 -> 0.48 GB, longest task 19 -> 22 s, peak JVM execution memory of a task 369 -> 369 MB; at 6 GB of input CPU 2932 -> 1872 s, shuffle 13.67 -> 4.47 GB, spill 0.00 -> 0.00 GB, read 5.11 -> 2.88 GB, longest task 20 -> 27 s, peak JVM execution memory of a task 537 -> 537 MB; with hot keys, at 1 GB of input CPU 736 -> 590 s, shuffle 1.93 -> 0.66 GB, spill 0.00 -> 0.00 GB, read 0.87 -> 0.86 GB, longest task 15 -> 20 s, peak JVM execution memory of a task 369 -> 369 MB.

@@ -15,10 +15,10 @@ third of all rows would run in one task.  ``ordered_windows`` avoids that:
   rows as an unsplit window.  Halo rows are dropped after evaluation.
 
 The result equals the unsplit evaluation exactly, whatever the thresholds are;
-the thresholds only decide how work is spread.  The hot-key tables that are
-broadcast are bounded by construction: a key is hot only with more than
-``hot_rows`` rows, so there are at most ``total_rows / hot_rows`` of them, each
-carrying at most ``max_segments`` split points.
+the thresholds only decide how work is spread.  Hot keys are collected, and the
+table of their split points is broadcast.  Both are bounded by construction: a
+key is hot only with more than ``hot_rows`` rows, so there are at most
+``total_rows / hot_rows`` of them, each carrying at most ``max_segments`` split points.
 """
 
 from __future__ import annotations
@@ -26,7 +26,7 @@ from __future__ import annotations
 import time
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Row, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
     ByteType,
@@ -78,12 +78,19 @@ def ordered_windows(
     if hot_keys is None:
         return _whole_keys(df, build, key, order)
     # Ordinary keys: one window per key, straight from the input.
-    cold_out = _whole_keys(df.join(F.broadcast(hot_keys), key, "left_anti"), build, key, order)
-    hot = df.join(F.broadcast(hot_keys), key, "left_semi")
-    hot_out = _split_keys(hot, build, lookback, key, order, hot_rows, max_segments)
+    is_hot = _is_one_of(df, key, hot_keys)
+    cold_out = _whole_keys(df.where(~is_hot), build, key, order)
+    hot_out = _split_keys(df.where(is_hot), build, lookback, key, order, hot_rows, max_segments)
     return cold_out.unionByName(hot_out.select(*cold_out.columns))
 
 
+def _is_one_of(df: DataFrame, key: str, keys: list) -> Column:
+    """Whether a row has one of ``keys`` (a row without a key has none): a filter that table scans can use."""
+    kind = df.schema[key].dataType
+    values = [(F.struct(*map(F.lit, k)) if isinstance(k, Row) else F.lit(k)).cast(kind) for k in keys]
+    return F.col(key).isNotNull() & F.col(key).isin(values)
+
+
 def _whole_keys(
     df: DataFrame, build: Callable[[DataFrame, WindowSpec], DataFrame], key: str, order: str
 ) -> DataFrame:
@@ -186,32 +193,26 @@ def has_hot_key(df: DataFrame, key: str = "ticker", hot_rows: int = DEFAULT_HOT_
     return _hot_keys(df, key, hot_rows) is not None
 
 
-def _hot_keys(sizing: DataFrame, key: str, hot_rows: int | None) -> DataFrame | None:
+def _hot_keys(sizing: DataFrame, key: str, hot_rows: int | None) -> list | None:
     """Keys of ``sizing`` with more than ``hot_rows`` rows, or None when there are none.
 
-    The probe is one small job (a partial count per key and a one-row limit);
-    its yes/no answer is cached per input plan for a configurable time, like
-    table statistics, so repeated queries over the same input skip it.
+    The probe is one small job (a partial count per key); that there are none is
+    remembered per input plan for a configurable time, like table statistics, so
+    repeated queries over the same input skip it.  Rows without a key never count as hot.
     """
     if hot_rows is None:
         return None
-    hot = sizing.groupBy(key).agg(F.count(F.lit(1)).alias("_n0")).where(
-        F.col("_n0") > F.lit(hot_rows)
-    )
     spark = sizing.sparkSession
     ttl = float(spark.conf.get(HOT_CHECK_TTL_CONF, str(DEFAULT_HOT_CHECK_TTL)))
     plan_key = (sizing._jdf.queryExecution().analyzed().semanticHash(), key, hot_rows)
     now = time.monotonic()
     cached = _hot_check_cache.get(plan_key)
-    if cached is not None and now - cached[0] <= ttl:
-        has_hot = cached[1]
-    else:
-        has_hot = hot.limit(1).count() > 0
-        _hot_check_cache[plan_key] = (now, has_hot)
-    if not has_hot:
+    if cached is not None and now - cached[0] <= ttl and not cached[1]:
         return None
-    checkpoint_dir(spark)
-    return hot.select(key).checkpoint()
+    counts = sizing.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_n0"))
+    keys = [row[0] for row in counts.where(F.col("_n0") > F.lit(hot_rows)).select(key).collect()]
+    _hot_check_cache[plan_key] = (now, bool(keys))
+    return keys or None
 
 
 def reduced_windows(
@@ -240,10 +241,9 @@ def reduced_windows(
     hot_keys = _hot_keys(raw, key, hot_rows)
     if hot_keys is None:
         return _whole_keys(reduce(raw if hot_rows is None else raw.repartition(key)), build, key, order)
-    cold = raw.join(F.broadcast(hot_keys), key, "left_anti").repartition(key)
-    cold_out = _whole_keys(reduce(cold), build, key, order)
-    hot = raw.join(F.broadcast(hot_keys), key, "left_semi")
-    hot_out = _split_keys(reduce(hot), build, lookback, key, order, hot_rows)
+    is_hot = _is_one_of(raw, key, hot_keys)
+    cold_out = _whole_keys(reduce(raw.where(~is_hot).repartition(key)), build, key, order)
+    hot_out = _split_keys(reduce(raw.where(is_hot)), build, lookback, key, order, hot_rows)
     return cold_out.unionByName(hot_out.select(*cold_out.columns))
 
 
